@@ -49,3 +49,45 @@ def pool_table(spark, rows, source_file="INV.csv", landed_at=T0):
 def as_set(df, cols=None):
     cols = cols or df.columns
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
+
+
+HEADINGS = ("UMI,Product Code,Sender Global Id,Sender External Code,Sender Name,Sender Town,"
+            "Sender Country,Receiver Global Id,Receiver External Code,Receiver Name,"
+            "Receiver Town,Receiver Country,Quantity,Transaction Status,Reason Code,"
+            "Reason Description,Reference1,Reference2,Reference3,Date of Notification,"
+            "Movement Date,Pricing Date,Transaction Type,Corr/Rev")
+
+
+def invoice_lines(movements, crlf=False, without_corr_rev=False, trailing_blank=False,
+                  opening=100, closing=90):
+    """The lines of one made-up invoice file.  ``movements`` are tuples
+    (umi, sender_field, receiver, quantity, reference2, reference3, type);
+    ``sender_field`` is written as given, so it may carry quotes."""
+    heading = HEADINGS
+    if without_corr_rev:
+        heading = heading.rsplit(",", 1)[0]
+    named = heading.count(",") + 1
+    pad = "," * (38 - named)
+    lines = ["Customer Name,Plant A", "Address,1 Road,Town", "Contact,",
+             "GLID (Payer) / GLID (Sold To),1,1", "Invoice Number,5000000001",
+             "Invoice Date,02.03.2024", "Invoice Period - From/To,25.02.2024,02.03.2024",
+             "Period Days,7", ",", "",
+             "Product Name,Product Code,Paying Opening Balance,Paying Closing Balance,Product Days,,,,",
+             f"48x40 Pool Pallets,05010,{opening},{closing},700.,,,,", "", "",
+             heading + pad]
+    for umi, sender, receiver, qty, ref2, ref3, kind in movements:
+        fields = [umi, "05010", "1", "1", sender, "Town", "US", "2", "2", receiver, "Town2",
+                  "US", qty, "C", "", "", "123", ref2, ref3, "01.03.2024", "01.03.2024",
+                  "01.03.2024", kind]
+        if not without_corr_rev:
+            fields.append("")
+        lines.append(",".join(fields) + pad)
+    if trailing_blank:
+        lines.append("")
+    if crlf:
+        lines = [line + "\r" for line in lines]
+    return lines
+
+
+def invoice_text_rows(file_name, arrived_at, lines):
+    return [(file_name, i + 1, line, arrived_at) for i, line in enumerate(lines)]
