@@ -50,8 +50,7 @@ def _text(spark, d):
 
 
 def _wide(spark, d) -> DataFrame:
-    mv = _movements(spark, d)
-    return pool.clean_pool_wide(mv, pool.receipt_map(mv))
+    return pool.clean_pool_wide(_movements(spark, d))
 
 
 def _clean_legacy(spark, d) -> DataFrame:

@@ -2,7 +2,8 @@
 order systems.
 
 Every comparison has the same shape: a *base* feed left-joined to an *other*
-feed on a key (missing equals missing), missing quantities zero-filled, the
+feed on a key (a missing PO equals a missing PO; bill keys are never missing,
+as missing parts are written 'NA', so they join on plain equality), missing quantities zero-filled, the
 difference taken as pool minus order system, and ``match`` = 'Y' exactly when
 the difference is 0.  The base decides which rows survive: a report "by
 legacy" keeps every legacy row, a report "by pool" keeps pool rows that found
@@ -31,8 +32,12 @@ LEGACY_REPORT_BY_POOL = ["ship_location_pool", "sender_name_pool", "receipt_loca
 
 
 def _reconcile(base: DataFrame, other: DataFrame, base_key: str, other_key: str,
-               pool_qty: str, other_qty: str) -> DataFrame:
-    joined = base.join(other, base[base_key].eqNullSafe(other[other_key]), "left")
+               pool_qty: str, other_qty: str, null_safe: bool) -> DataFrame:
+    if null_safe:
+        cond = base[base_key].eqNullSafe(other[other_key])
+    else:
+        cond = base[base_key] == other[other_key]
+    joined = base.join(other, cond, "left")
     pool = F.coalesce(F.col(pool_qty), F.lit(0.0))
     theirs = F.coalesce(F.col(other_qty), F.lit(0.0))
     diff = pool - theirs
@@ -51,7 +56,7 @@ def pool_vs_legacy_by_pool(wide: DataFrame, legacy: DataFrame) -> DataFrame:
     legacy_cols = ["ship_date", "bill_of_lading", "ship_location", "plt_qty", "order_number"]
     l_ = suffixed(legacy.select(*legacy_cols), "_legacy")
     out = _reconcile(w, l_, "bill_of_lading_pool", "bill_of_lading_legacy",
-                     "plt_qty_pool", "plt_qty_legacy")
+                     "plt_qty_pool", "plt_qty_legacy", null_safe=False)
     return out.where(F.col("ship_location_legacy").isNotNull()).select(*LEGACY_REPORT_BY_POOL)
 
 
@@ -63,7 +68,7 @@ def pool_vs_legacy_by_legacy(legacy: DataFrame, pool: DataFrame) -> DataFrame:
     l_ = suffixed(legacy, "_legacy")
     p = suffixed(pool, "_pool")
     out = _reconcile(l_, p, "bill_of_lading_legacy", "bill_of_lading_pool",
-                     "plt_qty_pool", "plt_qty_legacy")
+                     "plt_qty_pool", "plt_qty_legacy", null_safe=False)
     return out.select(*l_.columns, *p.columns, "qty_difference", "match")
 
 
@@ -72,7 +77,7 @@ def pool_vs_erp_by_pool(by_po: DataFrame, erp: DataFrame) -> DataFrame:
     p = suffixed(by_po, "_pool")
     e = suffixed(erp, "_erp")
     out = _reconcile(p, e, "customer_po_number_pool", "customer_po_number_erp",
-                     "plt_qty_pool", "plt_qty_erp")
+                     "plt_qty_pool", "plt_qty_erp", null_safe=True)
     out = out.where(F.col("ship_or_receipt_erp") != "Receipt")
     return out.select(*p.columns, *e.columns, "qty_difference", "match")
 
@@ -83,6 +88,6 @@ def pool_vs_erp_by_erp(erp: DataFrame, by_po: DataFrame) -> DataFrame:
     e = suffixed(erp, "_erp")
     p = suffixed(by_po, "_pool")
     out = _reconcile(e, p, "customer_po_number_erp", "customer_po_number_pool",
-                     "plt_qty_pool", "plt_qty_erp")
+                     "plt_qty_pool", "plt_qty_erp", null_safe=True)
     front = [c for c in e.columns + p.columns if c not in ("plt_qty_erp", "plt_qty_pool")]
     return out.select(*front, "plt_qty_erp", "plt_qty_pool", "qty_difference", "match")

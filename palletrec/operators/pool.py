@@ -83,17 +83,38 @@ def receipt_fanout(movements: DataFrame, rmap: DataFrame) -> DataFrame:
     return _attach(lines, rmap).select("umi", "receiver_name", "receipt_location", "plt_qty")
 
 
-def _wide_groups(movements: DataFrame, rmap: DataFrame) -> DataFrame:
-    lines = pool_lines(movements)
-    keys = ["customer_po_number", "bill", "location_text", "sender_name", "receiver_name"]
-    per_group = lines.groupBy(*keys).agg(strict_sum("plt_qty").alias("plt_qty"))
+_GROUP_KEYS = ["customer_po_number", "bill", "location_text", "sender_name", "receiver_name"]
+
+
+def _line_groups(movements: DataFrame) -> DataFrame:
+    """Strict pallet totals per (PO, bill, location, sender, receiver)."""
+    return pool_lines(movements).groupBy(*_GROUP_KEYS).agg(strict_sum("plt_qty").alias("plt_qty"))
+
+
+def map_from_groups(groups: DataFrame) -> DataFrame:
+    """The receipt map read off the line groups: every (sender, location)
+    pair of the lines is present among the groups, so the distinct pairs are
+    the same as over the lines."""
+    pairs = groups.select(F.col("sender_name").alias("receiver_name"), "location_text").distinct()
+    return pairs.withColumn("receipt_location", plain_number("location_text"))
+
+
+def _wide_groups(movements: DataFrame, rmap: DataFrame | None) -> DataFrame:
+    per_group = _line_groups(movements)
+    if rmap is None:
+        rmap = map_from_groups(per_group)
     fanned = _attach(per_group, rmap)
-    return fanned.groupBy(*keys, "receipt_location").agg(strict_sum("plt_qty").alias("plt_qty"))
+    return fanned.groupBy(*_GROUP_KEYS, "receipt_location").agg(
+        strict_sum("plt_qty").alias("plt_qty"))
 
 
-def clean_pool_wide(movements: DataFrame, rmap: DataFrame) -> DataFrame:
+def clean_pool_wide(movements: DataFrame, rmap: DataFrame | None = None) -> DataFrame:
     """The wide pool feed: lines fanned out over receiving locations, summed
-    strictly, keyed by padded bill; missing receipt location becomes 0."""
+    strictly, keyed by padded bill; missing receipt location becomes 0.
+
+    ``rmap`` is a stored receipt map; without one the map is derived from the
+    same invoice lines (Catalyst reads its two columns in a narrow scan and
+    broadcasts it once adaptive execution has measured it)."""
     groups = _wide_groups(movements, rmap)
     padded = groups.withColumn("ship_location", pad_left("location_text", 3))
     return padded.select(
