@@ -353,6 +353,33 @@ def approx_difference_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return audits.approx_difference_quantiles(_by_legacy(spark, tables_dir))
 
 
+def late_notified_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines notified more than a week after they moved."""
+    return audits.late_notified_movements(_movements(spark, tables_dir))
+
+
+def erp_match_rate_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match summary of the erp-based reconciliation per erp plant."""
+    report = compare.pool_vs_erp_by_erp(_clean_erp(spark, tables_dir),
+                                        pool.pool_by_po(_wide(spark, tables_dir)))
+    return audits.erp_match_rate_by_location(report)
+
+
+def reconciliation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row, match and pallet totals of the five reconciliation reports."""
+    cl, ce = _clean_legacy(spark, tables_dir), _clean_erp(spark, tables_dir)
+    wide = _wide(spark, tables_dir)
+    by_po = pool.pool_by_po(wide)
+    narrow = pool.clean_pool_narrow(_movements(spark, tables_dir))
+    return audits.reconciliation_summary({
+        "pool_vs_legacy_by_pool": compare.pool_vs_legacy_by_pool(wide, cl),
+        "pool_vs_legacy_by_legacy": compare.pool_vs_legacy_by_legacy(cl, wide),
+        "pool_narrow_vs_legacy_by_legacy": compare.pool_vs_legacy_by_legacy(cl, narrow),
+        "pool_vs_erp_by_pool": compare.pool_vs_erp_by_pool(by_po, ce),
+        "pool_vs_erp_by_erp": compare.pool_vs_erp_by_erp(ce, by_po),
+    })
+
+
 # ------------------------------------------------------------ jobs and reports
 
 def legacy_report(spark: SparkSession, tables_dir: str,

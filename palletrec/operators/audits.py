@@ -153,3 +153,62 @@ def repeated_movements(movements: DataFrame) -> DataFrame:
         F.countDistinct("source_file").alias("files"),
     )
     return out.where(F.col("copies") >= 2)
+
+
+# Days after the movement by which a line is normally notified; later lines
+# land on a later invoice than their movement's week.
+LATE_AFTER_DAYS = 7
+
+
+def invoice_date(c) -> F.Column:
+    """An invoice date written day.month.year."""
+    return F.try_to_date(F.trim(c), "d.M.yyyy")
+
+
+def late_notified_movements(movements: DataFrame, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Invoice lines notified more than ``after_days`` days after the
+    movement: they are billed on a later invoice than the week they moved,
+    which shows up as differences in week-bounded comparisons."""
+    moved = invoice_date(F.col("movement_date"))
+    notified = invoice_date(F.col("date_of_notification"))
+    late = movements.select(
+        "umi", "source_file", "line_no", "landed_at", "sender_name", "receiver_name",
+        "reference2", moved.alias("moved_on"), notified.alias("notified_on"),
+        F.datediff(notified, moved).alias("days_late"),
+    )
+    return late.where(F.col("days_late") > after_days)
+
+
+def erp_match_rate_by_location(report: DataFrame) -> DataFrame:
+    """Matched, differing and unpartnered rows and pallets of the erp-based
+    reconciliation per erp plant.  A pool partner always carries a receipt
+    location (missing ones are 0), so a NULL one marks an unpartnered row."""
+    return report.groupBy("ship_location_erp").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("match") == "Y", 1)).alias("matched"),
+        F.count(F.when(F.col("match") == "N", 1)).alias("differing"),
+        F.count(F.when(F.col("receipt_location_pool").isNull(), 1)).alias("unpartnered"),
+        F.coalesce(F.sum(F.abs("qty_difference")), F.lit(0.0)).alias("abs_difference"),
+    )
+
+
+def reconciliation_summary(reports: dict[str, DataFrame]) -> DataFrame:
+    """One row per reconciliation report: rows, matched and differing rows,
+    pool and order-system pallets and the total absolute difference.  Each
+    report is reduced by one global aggregation (a partial row per task)."""
+    parts = []
+    for name, report in reports.items():
+        other = "plt_qty_erp" if "plt_qty_erp" in report.columns else "plt_qty_legacy"
+        parts.append(report.agg(
+            F.lit(name).alias("report"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(F.col("match") == "Y", 1)).alias("matched"),
+            F.count(F.when(F.col("match") == "N", 1)).alias("differing"),
+            F.coalesce(F.sum("plt_qty_pool"), F.lit(0.0)).alias("pool_pallets"),
+            F.coalesce(F.sum(other), F.lit(0.0)).alias("other_pallets"),
+            F.coalesce(F.sum(F.abs("qty_difference")), F.lit(0.0)).alias("abs_difference"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

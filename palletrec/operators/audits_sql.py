@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the audits and choice lists."""
 
-from palletrec.operators.compare_sql import POOL_VS_LEGACY_BY_LEGACY_SQL
+from palletrec.operators.compare_sql import POOL_VS_ERP_BY_ERP_SQL, POOL_VS_LEGACY_BY_LEGACY_SQL
 from palletrec.operators.erp_sql import CLEAN_ERP_SQL
 from palletrec.operators.legacy_sql import CLEAN_LEGACY_SQL
 from palletrec.operators.pool_sql import CLEAN_POOL_WIDE_SQL, POOL_BY_PO_SQL
@@ -68,3 +68,21 @@ SELECT feed, location FROM (
     ship_location AS num
   FROM ({CLEAN_ERP_SQL}) e WHERE ship_location IS NOT NULL) c
 ORDER BY feed, num, location"""
+
+LATE_NOTIFIED_MOVEMENTS_SQL = """
+SELECT * FROM (
+  SELECT umi, source_file, line_no, landed_at, sender_name, receiver_name, reference2,
+    CAST(try_strptime(trim(movement_date), '%d.%m.%Y') AS DATE) AS moved_on,
+    CAST(try_strptime(trim(date_of_notification), '%d.%m.%Y') AS DATE) AS notified_on,
+    CAST(CAST(try_strptime(trim(date_of_notification), '%d.%m.%Y') AS DATE)
+       - CAST(try_strptime(trim(movement_date), '%d.%m.%Y') AS DATE) AS INTEGER) AS days_late
+  FROM pool_movements) m
+WHERE days_late > 7"""
+
+ERP_MATCH_RATE_BY_LOCATION_SQL = f"""
+SELECT ship_location_erp, count(*) AS rows,
+  count(*) FILTER (WHERE match = 'Y') AS matched,
+  count(*) FILTER (WHERE match = 'N') AS differing,
+  count(*) FILTER (WHERE receipt_location_pool IS NULL) AS unpartnered,
+  coalesce(sum(abs(qty_difference)), 0.0) AS abs_difference
+FROM ({POOL_VS_ERP_BY_ERP_SQL}) r GROUP BY ship_location_erp"""

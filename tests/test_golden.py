@@ -132,3 +132,15 @@ def test_null_keys_match_null_keys(spark):
     by_legacy = compare.pool_vs_legacy_by_legacy(legacy.clean_legacy(lg), wide).collect()
     assert [(r["bill_of_lading_legacy"], r["bill_of_lading_pool"], r["match"])
             for r in by_legacy] == [("NANA", "NANA", "Y")]
+
+
+def test_display_names(feeds):
+    from palletrec.operators.display import display_names
+
+    out = display_names(compare.pool_vs_legacy_by_legacy(feeds["cl"], feeds["wide"]))
+    assert out.columns[:3] == ["Ship Location (Legacy)", "Legacy Order # (Legacy)",
+                               "Bill of Lading (Legacy)"]
+    assert out.columns[-2:] == ["Plt Qty (Pool) - Plt Qty (Legacy)", "Match"]
+    erp_cols = display_names(compare.pool_vs_erp_by_erp(
+        feeds["ce"], pool.pool_by_po(feeds["wide"]))).columns
+    assert "Plt Qty (Pool) - Plt Qty (ERP)" in erp_cols and "Customer PO # (ERP)" in erp_cols

@@ -157,3 +157,17 @@ def test_padding_never_shortens(spark, d):
 
 def test_labels_never_null(spark, d):
     assert catalog.ship_or_receipt(spark, d).where(F.col("ship_or_receipt").isNull()).count() == 0
+
+
+def test_reconciliation_summary_adds_up(spark, d, feeds):
+    summary = {r["report"]: r for r in catalog.reconciliation_summary(spark, d).collect()}
+    assert len(summary) == 5
+    by_legacy = compare.pool_vs_legacy_by_legacy(feeds["cl"], feeds["wide"])
+    s = summary["pool_vs_legacy_by_legacy"]
+    assert s["rows"] == by_legacy.count() == s["matched"] + s["differing"]
+    totals = by_legacy.agg(F.sum("plt_qty_pool"), F.sum("plt_qty_legacy"),
+                           F.sum(F.abs("qty_difference"))).first()
+    assert (s["pool_pallets"], s["other_pallets"], s["abs_difference"]) == pytest.approx(
+        tuple(totals))
+    rates = audits.match_rate_by_location(by_legacy).agg(F.sum("matched")).first()[0]
+    assert rates == s["matched"]

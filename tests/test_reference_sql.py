@@ -78,6 +78,10 @@ CASES = [
     ("pool_erp_report_by_erp", catalog.pool_erp_report_by_erp,
      compare_sql.POOL_ERP_REPORT_BY_ERP_SQL),
     ("largest_differences", catalog.largest_differences, audits_sql.LARGEST_DIFFERENCES_SQL),
+    ("late_notified_movements", catalog.late_notified_movements,
+     audits_sql.LATE_NOTIFIED_MOVEMENTS_SQL),
+    ("erp_match_rate_by_location", catalog.erp_match_rate_by_location,
+     audits_sql.ERP_MATCH_RATE_BY_LOCATION_SQL),
 ]
 
 TABLES = ["pool_movements", "invoice_text", "legacy_extract", "erp_extract"]
