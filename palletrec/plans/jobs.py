@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -254,15 +255,31 @@ RUN_STEPS = [
 ]
 
 
+def _waves(steps: list[tuple[str, tuple[str, ...]]]) -> list[list[tuple[str, tuple[str, ...]]]]:
+    """Group steps into waves whose members depend only on earlier waves."""
+    done: set[str] = set()
+    waves = []
+    pending = list(steps)
+    while pending:
+        wave = [s for s in pending if set(s[1]) <= done]
+        waves.append(wave)
+        done |= {name for name, _ in wave}
+        pending = [s for s in pending if s not in wave]
+    return waves
+
+
 def reconcile_all(spark: SparkSession, tables_dir: str, store: Store,
-                  run_date: dt.date) -> DataFrame:
+                  run_date: dt.date, parallelism: int = 4) -> DataFrame:
     """Clean all feeds and run the four reconciliations for ``run_date``.
 
     Outputs go to ``runs/<run_date>/<output>``.  After each output a marker
     records the input fingerprint and row count; a rerun reuses an output
     only when its marker matches the current inputs and none of the outputs
     it reads was rebuilt in this run, so a resumed run never mixes outputs
-    of different inputs.  A manifest with the run date is written last."""
+    of different inputs.  Outputs that do not depend on each other are built
+    as concurrent Spark jobs, wave by wave: a comparison starts only after
+    both of its cleaned feeds are written.  A manifest with the run date is
+    written last."""
     run = f"runs/{run_date.isoformat()}"
     fp = input_fingerprint(spark, tables_dir)
     rebuilt: set[str] = set()
@@ -272,35 +289,37 @@ def reconcile_all(spark: SparkSession, tables_dir: str, store: Store,
     def movements() -> DataFrame:
         return tables.pool_movements(spark, tables_dir)
 
-    def builder(name: str):
-        return {
-            "clean_legacy": lambda: legacy.clean_legacy(tables.legacy_extract(spark, tables_dir)),
-            "clean_erp": lambda: erp.clean_erp(tables.erp_extract(spark, tables_dir)),
-            "receipt_map": lambda: pool.receipt_map(movements()),
-            "clean_pool_wide": lambda: pool.clean_pool_wide(
-                movements(), broadcast_if_small(run_store.read("receipt_map"))),
-            "clean_pool_narrow": lambda: pool.clean_pool_narrow(movements()),
-            "pool_vs_legacy_by_pool": lambda: by_pool_legacy(run_store),
-            "pool_vs_legacy_by_legacy": lambda: by_legacy(run_store),
-            "pool_vs_erp_by_pool": lambda: by_pool_erp(run_store),
-            "pool_vs_erp_by_erp": lambda: by_erp(run_store),
-        }[name]
-
-    for name, deps in RUN_STEPS:
+    builders = {
+        "clean_legacy": lambda: legacy.clean_legacy(tables.legacy_extract(spark, tables_dir)),
+        "clean_erp": lambda: erp.clean_erp(tables.erp_extract(spark, tables_dir)),
+        "receipt_map": lambda: pool.receipt_map(movements()),
+        "clean_pool_wide": lambda: pool.clean_pool_wide(
+            movements(), broadcast_if_small(run_store.read("receipt_map"))),
+        "clean_pool_narrow": lambda: pool.clean_pool_narrow(movements()),
+        "pool_vs_legacy_by_pool": lambda: by_pool_legacy(run_store),
+        "pool_vs_legacy_by_legacy": lambda: by_legacy(run_store),
+        "pool_vs_erp_by_pool": lambda: by_pool_erp(run_store),
+        "pool_vs_erp_by_erp": lambda: by_erp(run_store),
+    }
+
+    def step(name: str, deps: tuple[str, ...]) -> tuple[str, int, bool]:
         marker = f"_done/{name}"
-        reusable = not (set(deps) & rebuilt) and run_store.exists(marker)
-        if reusable:
+        if not (set(deps) & rebuilt) and run_store.exists(marker):
             row = run_store.read(marker).first()
-            reusable = row is not None and row["fingerprint"] == fp
-        if reusable:
-            counts[name] = int(row["rows"])
-            continue
-        stored = run_store.write(builder(name)(), name)
-        counts[name] = stored.count()
-        rebuilt.add(name)
-        run_store.write(spark.createDataFrame([(name, fp, counts[name])],
-                                              "output string, fingerprint string, rows bigint"),
-                        marker)
+            if row is not None and row["fingerprint"] == fp:
+                return name, int(row["rows"]), False
+        stored = run_store.write(builders[name](), name)
+        n = stored.count()
+        run_store.write(spark.createDataFrame(
+            [(name, fp, n)], "output string, fingerprint string, rows bigint"), marker)
+        return name, n, True
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool_:
+        for wave in _waves(RUN_STEPS):
+            for name, n, fresh in pool_.map(lambda s: step(*s), wave):
+                counts[name] = n
+                if fresh:
+                    rebuilt.add(name)
     manifest = spark.createDataFrame(
         [(name, counts[name], run_date, fp) for name, _ in RUN_STEPS],
         "output string, rows bigint, run_date date, fingerprint string")

@@ -10,11 +10,15 @@ The root comes from, in order: the ``root`` argument, the session setting
 ``spark.checkpoint.dir`` -- the shared folder a cluster names for durable
 intermediate data.  Only when neither is set does it fall back to the SQL
 warehouse folder.  Each input folder gets its own namespace, so runs over
-different inputs never overwrite each other.
+different inputs never overwrite each other, and the namespace also carries a
+digest of this library's code: stored state written by another version of the
+cleaning rules (landed lines, restart markers, stream progress) is never
+reused as if it were current.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -40,12 +44,27 @@ def default_root(spark: SparkSession) -> str:
     return _join(spark.conf.get("spark.sql.warehouse.dir"), "palletrec")
 
 
+@functools.lru_cache(maxsize=1)
+def code_version() -> str:
+    """A digest of the library's source files."""
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as handle:
+                    digest.update(name.encode("utf-8"))
+                    digest.update(handle.read())
+    return digest.hexdigest()[:8]
+
+
 def namespace_for(tables_dir: str) -> str:
-    """A stable folder name for the outputs derived from one input folder."""
+    """A stable folder name for the outputs derived from one input folder by
+    this version of the library."""
     full = os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir
     digest = hashlib.sha1(full.encode("utf-8")).hexdigest()[:10]
     base = os.path.basename(full.rstrip("/")) or "tables"
-    return f"{base}-{digest}"
+    return f"{base}-{digest}-{code_version()}"
 
 
 class Store:

@@ -1,9 +1,9 @@
 """Session settings the jobs rely on.
 
-``tune`` switches on adaptive query execution (runtime re-planning, skew-join
-splitting, partition coalescing) and pins the session time zone to UTC, the
-zone of every timestamp in the feeds.  It only sets values a deployment has
-left unset, so cluster-wide choices win.
+``tune`` makes sure adaptive query execution (runtime re-planning, skew-join
+splitting, partition coalescing) is on.  It only fills settings a deployment
+has left unset, so cluster-wide choices win, and it never changes settings
+that would alter the caller's other work (time zone, overwrite mode).
 """
 
 from __future__ import annotations
@@ -14,18 +14,13 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the recommended settings where the session leaves them unset or
-    at Spark's defaults."""
+    """Apply the recommended settings where the session leaves them unset."""
     for key, value in RECOMMENDED.items():
-        current = spark.conf.get(key, None)
-        if current is None or key in ("spark.sql.session.timeZone",
-                                      "spark.sql.sources.partitionOverwriteMode"):
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
@@ -38,6 +33,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
