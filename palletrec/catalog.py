@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palletrec.operators import audits, compare, erp, filters, legacy, pool
+from palletrec.operators import audits, compare, display, erp, filters, legacy, pool
 from palletrec.plans import jobs, landing
 from palletrec.plans.store import Store
 from palletrec.session import tune
@@ -380,6 +380,16 @@ def reconciliation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
+def weekly_pallet_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pallets sent and received per party and movement week."""
+    return audits.weekly_pallet_flow(_movements(spark, tables_dir))
+
+
+def display_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legacy-based reconciliation under its presentation column names."""
+    return display.display_names(_by_legacy(spark, tables_dir))
+
+
 # ------------------------------------------------------------ jobs and reports
 
 def legacy_report(spark: SparkSession, tables_dir: str,

@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from palletrec.functions.text import PLAIN_DECIMAL as _PLAIN
+from palletrec.functions.text import clean_text as clean_text_col
+
 # Relative standard deviation of the distinct-count sketch (1%), well inside
 # the 5% tolerance promised to planners.
 DISTINCT_RSD = 0.01
@@ -212,3 +215,35 @@ def reconciliation_summary(reports: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def weekly_pallet_flow(movements: DataFrame) -> DataFrame:
+    """Pallets sent and received per party and movement week (weeks start on
+    Monday), from the invoice lines; unreadable quantities are counted apart.
+
+    Each line contributes a 'sent' row for its sender and a 'received' row for
+    its receiver (``stack``), then one grouping sums both sides, so the lines
+    are shuffled once, after map-side combining."""
+    week = F.date_trunc("week", invoice_date(F.col("movement_date"))).cast("date")
+    qty = F.trim(F.col("quantity"))
+    lines = movements.select(
+        clean_text_col("sender_name").alias("sender"),
+        clean_text_col("receiver_name").alias("receiver"),
+        week.alias("week_start"),
+        F.when(qty.rlike(_PLAIN), qty.try_cast("double")).alias("qty"),
+    )
+    sides = lines.select(
+        "week_start", "qty",
+        F.inline(F.array(
+            F.struct(F.col("sender").alias("party"), F.lit("sent").alias("side")),
+            F.struct(F.col("receiver").alias("party"), F.lit("received").alias("side")),
+        )),
+    )
+    out = sides.groupBy("party", "week_start").agg(
+        F.coalesce(F.sum(F.when(F.col("side") == "sent", F.col("qty"))), F.lit(0.0))
+        .alias("pallets_sent"),
+        F.coalesce(F.sum(F.when(F.col("side") == "received", F.col("qty"))), F.lit(0.0))
+        .alias("pallets_received"),
+        F.count(F.when(F.col("qty").isNull(), 1)).alias("unreadable_lines"),
+    )
+    return out.withColumn("net_pallets", F.col("pallets_received") - F.col("pallets_sent"))

@@ -86,3 +86,23 @@ SELECT ship_location_erp, count(*) AS rows,
   count(*) FILTER (WHERE receipt_location_pool IS NULL) AS unpartnered,
   coalesce(sum(abs(qty_difference)), 0.0) AS abs_difference
 FROM ({POOL_VS_ERP_BY_ERP_SQL}) r GROUP BY ship_location_erp"""
+
+WEEKLY_PALLET_FLOW_SQL = """
+WITH lines AS (
+  SELECT nullif(trim(sender_name), '') AS sender, nullif(trim(receiver_name), '') AS receiver,
+    CAST(date_trunc('week', CAST(try_strptime(trim(movement_date), '%d.%m.%Y') AS DATE)) AS DATE)
+      AS week_start,
+    CASE WHEN regexp_full_match(trim(quantity), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+      THEN TRY_CAST(trim(quantity) AS DOUBLE) END AS qty
+  FROM pool_movements),
+sides AS (
+  SELECT sender AS party, week_start, qty, 'sent' AS side FROM lines
+  UNION ALL
+  SELECT receiver AS party, week_start, qty, 'received' AS side FROM lines)
+SELECT party, week_start,
+  coalesce(sum(qty) FILTER (WHERE side = 'sent'), 0.0) AS pallets_sent,
+  coalesce(sum(qty) FILTER (WHERE side = 'received'), 0.0) AS pallets_received,
+  count(*) FILTER (WHERE qty IS NULL) AS unreadable_lines,
+  coalesce(sum(qty) FILTER (WHERE side = 'received'), 0.0)
+    - coalesce(sum(qty) FILTER (WHERE side = 'sent'), 0.0) AS net_pallets
+FROM sides GROUP BY party, week_start"""

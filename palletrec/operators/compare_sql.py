@@ -108,3 +108,20 @@ WHERE actual_ship_date_erp BETWEEN DATE '2022-06-01' AND DATE '2022-08-31'"""
 
 RECONCILE_STREAM_SQL = f"""
 SELECT {_BY_LEGACY_COLUMNS} FROM ({POOL_VS_LEGACY_BY_LEGACY_SQL}) r"""
+
+DISPLAY_NAMES_SQL = f"""
+SELECT ship_location_legacy AS "Ship Location (Legacy)",
+  order_number_legacy AS "Legacy Order # (Legacy)",
+  bill_of_lading_legacy AS "Bill of Lading (Legacy)",
+  ship_date_legacy AS "Ship Date (Legacy)",
+  plt_qty_legacy AS "Plt Qty (Legacy)",
+  ship_location_pool AS "Ship Location (Pool)",
+  sender_name_pool AS "Sender Name (Pool)",
+  receipt_location_pool AS "Receipt Location (Pool)",
+  receiver_name_pool AS "Receiver Name (Pool)",
+  customer_po_number_pool AS "Customer PO # (Pool)",
+  bill_of_lading_pool AS "Bill of Lading (Pool)",
+  plt_qty_pool AS "Plt Qty (Pool)",
+  qty_difference AS "Plt Qty (Pool) - Plt Qty (Legacy)",
+  match AS "Match"
+FROM ({POOL_VS_LEGACY_BY_LEGACY_SQL}) r"""

@@ -82,6 +82,8 @@ CASES = [
      audits_sql.LATE_NOTIFIED_MOVEMENTS_SQL),
     ("erp_match_rate_by_location", catalog.erp_match_rate_by_location,
      audits_sql.ERP_MATCH_RATE_BY_LOCATION_SQL),
+    ("weekly_pallet_flow", catalog.weekly_pallet_flow, audits_sql.WEEKLY_PALLET_FLOW_SQL),
+    ("display_names", catalog.display_names, compare_sql.DISPLAY_NAMES_SQL),
 ]
 
 TABLES = ["pool_movements", "invoice_text", "legacy_extract", "erp_extract"]
