@@ -1,6 +1,12 @@
 """Reference SQL (DuckDB) for the audits and choice lists."""
 
-from palletrec.operators.compare_sql import POOL_VS_ERP_BY_ERP_SQL, POOL_VS_LEGACY_BY_LEGACY_SQL
+from palletrec.operators.compare_sql import (
+    POOL_NARROW_VS_LEGACY_BY_LEGACY_SQL,
+    POOL_VS_ERP_BY_ERP_SQL,
+    POOL_VS_ERP_BY_POOL_SQL,
+    POOL_VS_LEGACY_BY_LEGACY_SQL,
+    POOL_VS_LEGACY_BY_POOL_SQL,
+)
 from palletrec.operators.erp_sql import CLEAN_ERP_SQL
 from palletrec.operators.legacy_sql import CLEAN_LEGACY_SQL
 from palletrec.operators.pool_sql import CLEAN_POOL_WIDE_SQL, POOL_BY_PO_SQL
@@ -106,3 +112,20 @@ SELECT party, week_start,
   coalesce(sum(qty) FILTER (WHERE side = 'received'), 0.0)
     - coalesce(sum(qty) FILTER (WHERE side = 'sent'), 0.0) AS net_pallets
 FROM sides GROUP BY party, week_start"""
+
+
+def _summary(name: str, sql: str, other: str) -> str:
+    return f"""SELECT '{name}' AS report, count(*) AS rows,
+  count(*) FILTER (WHERE match = 'Y') AS matched, count(*) FILTER (WHERE match = 'N') AS differing,
+  coalesce(sum(plt_qty_pool), 0.0) AS pool_pallets, coalesce(sum({other}), 0.0) AS other_pallets,
+  coalesce(sum(abs(qty_difference)), 0.0) AS abs_difference FROM ({sql}) r"""
+
+
+RECONCILIATION_SUMMARY_SQL = "\nUNION ALL\n".join([
+    _summary("pool_vs_legacy_by_pool", POOL_VS_LEGACY_BY_POOL_SQL, "plt_qty_legacy"),
+    _summary("pool_vs_legacy_by_legacy", POOL_VS_LEGACY_BY_LEGACY_SQL, "plt_qty_legacy"),
+    _summary("pool_narrow_vs_legacy_by_legacy", POOL_NARROW_VS_LEGACY_BY_LEGACY_SQL,
+             "plt_qty_legacy"),
+    _summary("pool_vs_erp_by_pool", POOL_VS_ERP_BY_POOL_SQL, "plt_qty_erp"),
+    _summary("pool_vs_erp_by_erp", POOL_VS_ERP_BY_ERP_SQL, "plt_qty_erp"),
+])

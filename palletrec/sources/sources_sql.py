@@ -21,3 +21,26 @@ SELECT file_name, CAST(count(*) AS INTEGER) AS deliveries, min(arrived_at) AS fi
   max(arrived_at) AS last_arrival
 FROM (SELECT DISTINCT file_name, arrived_at FROM invoice_text) d
 GROUP BY file_name HAVING count(*) >= 2"""
+
+_HEADINGS = ", ".join(f"'{h}'" for h in (
+    "UMI", "Product Code", "Sender Global Id", "Sender External Code", "Sender Name",
+    "Sender Town", "Sender Country", "Receiver Global Id", "Receiver External Code",
+    "Receiver Name", "Receiver Town", "Receiver Country", "Quantity", "Transaction Status",
+    "Reason Code", "Reason Description", "Reference1", "Reference2", "Reference3",
+    "Date of Notification", "Movement Date", "Pricing Date", "Transaction Type", "Corr/Rev"))
+
+INVOICE_LAYOUT_CHECK_SQL = f"""
+WITH t AS (
+  SELECT file_name, arrived_at, line_no, line, regexp_replace(line, '\\r$', '') AS l
+  FROM invoice_text)
+SELECT file_name, arrived_at, CAST(count(*) AS INTEGER) AS lines,
+  CAST(count(*) FILTER (WHERE line_no > 15 AND NOT regexp_full_match(l, ',*')) AS INTEGER)
+    AS data_lines,
+  coalesce(bool_or(line_no = 15
+    AND len(string_split(l, ',')) >= 24
+    AND string_split(l, ',')[1:24] = [{_HEADINGS}]
+    AND len(list_filter(string_split(l, ',')[25:], lambda x: x <> '')) = 0), false) AS header_ok,
+  coalesce(bool_or(suffix(line, chr(13))), false) AS crlf,
+  coalesce(bool_or(line_no > 15 AND NOT regexp_full_match(l, ',*') AND contains(l, '"')), false)
+    AS quoted
+FROM t GROUP BY file_name, arrived_at"""

@@ -7,6 +7,7 @@ import pytest
 
 from palletrec import catalog
 from palletrec.operators import audits_sql, compare_sql, erp_sql, legacy_sql, pool_sql
+from palletrec.plans import jobs_sql
 from palletrec.sources import sources_sql
 
 from tests.compare_util import same_rows
@@ -84,6 +85,13 @@ CASES = [
      audits_sql.ERP_MATCH_RATE_BY_LOCATION_SQL),
     ("weekly_pallet_flow", catalog.weekly_pallet_flow, audits_sql.WEEKLY_PALLET_FLOW_SQL),
     ("display_names", catalog.display_names, compare_sql.DISPLAY_NAMES_SQL),
+    ("invoice_layout_check", catalog.invoice_layout_check, sources_sql.INVOICE_LAYOUT_CHECK_SQL),
+    ("export_cleaned_feeds", catalog.export_cleaned_feeds, jobs_sql.EXPORT_CLEANED_FEEDS_SQL),
+    ("export_reconciliations", catalog.export_reconciliations,
+     jobs_sql.EXPORT_RECONCILIATIONS_SQL),
+    ("reconcile_all", catalog.reconcile_all, jobs_sql.RECONCILE_ALL_SQL),
+    ("reconciliation_summary", catalog.reconciliation_summary,
+     audits_sql.RECONCILIATION_SUMMARY_SQL),
 ]
 
 TABLES = ["pool_movements", "invoice_text", "legacy_extract", "erp_extract"]
