@@ -16,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a lookup side is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Rows up to which a lookup side is shipped whole to every task.  A receipt
+# map row (party name and location) takes about 100 bytes, so the bound keeps
+# a broadcast near 50 MB.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

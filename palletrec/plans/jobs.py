@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palletrec.operators import audits, compare, erp, filters, legacy, pool
+from palletrec.operators import compare, erp, filters, legacy, pool
 from palletrec.operators.joins import broadcast_if_small
 from palletrec.plans.store import FeedMissing, Store
 from palletrec.sources import tables
