@@ -12,7 +12,8 @@ join into an inner one).
 
 Both sides scale with the data, so these are shuffle joins; adaptive
 execution picks a broadcast at run time when a side turns out small and
-splits skewed key partitions.  A key built from missing parts (``NANA``)
+splits keys that are hot on the base side, and keys that are hot on the
+other side are split over salts (``left_join_split_hot_keys``).  A key built from missing parts (``NANA``)
 pairs all such rows with each other -- ``null_key_audit`` and
 ``bill_key_fanout`` measure those hot spots.
 """
@@ -22,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palletrec.operators.joins import suffixed
+from palletrec.operators.joins import left_join_split_hot_keys, suffixed
 
 LEGACY_REPORT_BY_POOL = ["ship_location_pool", "sender_name_pool", "receipt_location_pool",
                          "receiver_name_pool", "customer_po_number_pool", "bill_of_lading_pool",
@@ -33,11 +34,7 @@ LEGACY_REPORT_BY_POOL = ["ship_location_pool", "sender_name_pool", "receipt_loca
 
 def _reconcile(base: DataFrame, other: DataFrame, base_key: str, other_key: str,
                pool_qty: str, other_qty: str, null_safe: bool) -> DataFrame:
-    if null_safe:
-        cond = base[base_key].eqNullSafe(other[other_key])
-    else:
-        cond = base[base_key] == other[other_key]
-    joined = base.join(other, cond, "left")
+    joined = left_join_split_hot_keys(base, other, base_key, other_key, null_safe)
     pool = F.coalesce(F.col(pool_qty), F.lit(0.0))
     theirs = F.coalesce(F.col(other_qty), F.lit(0.0))
     diff = pool - theirs

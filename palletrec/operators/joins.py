@@ -34,3 +34,60 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def suffixed(df: DataFrame, suffix: str) -> DataFrame:
     """Every column renamed with ``suffix`` appended."""
     return df.select(*[F.col(c).alias(f"{c}{suffix}") for c in df.columns])
+
+
+# A key with at least this many rows on the partner side of a left join is
+# split: its partner rows are spread over salts of about this many rows each.
+HOT_KEY_ROWS = 100_000
+# Upper bound on the salts of one key.
+MAX_SALTS = 1024
+HOT_KEY_ROWS_SETTING = "spark.palletrec.hotKeyRows"
+
+
+def _equal(a, b, null_safe: bool):
+    return a.eqNullSafe(b) if null_safe else a == b
+
+
+def left_join_split_hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                             null_safe: bool, hot_rows: int | None = None,
+                             max_salts: int = MAX_SALTS) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``left_key`` = ``right_key``, with
+    keys that are hot on the right split over several tasks.
+
+    Adaptive execution already splits keys that are hot on the left (the
+    streamed side); a key holding a large share of the *right* side would
+    still land in one task.  Such keys (at least ``hot_rows`` right rows) are
+    found with one map-side-combined count; there are at most
+    rows(right) / hot_rows of them, which bounds the broadcast list.  For a
+    hot key with n right rows, the right rows get a salt from a hash of the
+    row (deterministic, so a recomputed task gives the same rows) in
+    [0, s) with s = min(max_salts, ceil(n / hot_rows)), and each left row is
+    repeated once per salt.  Repetition never exceeds the key's output
+    (s <= n).  Every left row of a hot key has partners, so repeated left rows
+    that meet no partner under their salt are dropped, which keeps the result
+    exactly that of a plain left join.  Column names of the two sides must
+    differ (callers suffix them)."""
+    if hot_rows is None:
+        hot_rows = int(left.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    counts = right.groupBy(F.col(right_key).alias("_hot_key")).agg(
+        F.count(F.lit(1)).alias("_hot_rows"))
+    salts = F.least(F.ceil(F.col("_hot_rows") / F.lit(hot_rows)), F.lit(max_salts)).cast("int")
+    hot = F.broadcast(counts.where(F.col("_hot_rows") >= hot_rows)
+                      .select("_hot_key", salts.alias("_salts")))
+
+    lh = left.join(hot, _equal(left[left_key], hot["_hot_key"], null_safe), "left").drop("_hot_key")
+    lh = lh.withColumn("_lsalt", F.explode(
+        F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1))
+        .otherwise(F.array(F.lit(0)))))
+    lh = lh.withColumnRenamed("_salts", "_lhot")
+
+    rh = right.join(hot, _equal(right[right_key], hot["_hot_key"], null_safe), "left").drop("_hot_key")
+    rsalt = F.when(F.col("_salts").isNotNull(),
+                   F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]), F.col("_salts")))
+    rh = rh.withColumn("_rsalt", F.coalesce(rsalt, F.lit(0)).cast("int"))
+    rh = rh.withColumn("_rpresent", F.lit(True)).drop("_salts")
+
+    cond = _equal(lh[left_key], rh[right_key], null_safe) & (lh["_lsalt"] == rh["_rsalt"])
+    joined = lh.join(rh, cond, "left")
+    joined = joined.where(F.col("_lhot").isNull() | F.col("_rpresent").isNotNull())
+    return joined.drop("_lhot", "_lsalt", "_rsalt", "_rpresent")
