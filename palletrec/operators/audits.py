@@ -25,21 +25,24 @@ TOP_DIFFERENCES = 100
 
 
 def legacy_bills_missing_from_pool(legacy: DataFrame, wide: DataFrame) -> DataFrame:
-    """Cleaned legacy rows whose bill key never appears on the invoices."""
-    keys = wide.select(F.col("bill_of_lading").alias("_bill"))
+    """Cleaned legacy rows whose bill key never appears on the invoices.
+
+    The invoice side is reduced to its distinct keys first (combined
+    map-side), so the anti-join ships one row per key, however hot."""
+    keys = wide.select(F.col("bill_of_lading").alias("_bill")).distinct()
     return legacy.join(keys, legacy["bill_of_lading"] == keys["_bill"], "left_anti")
 
 
 def pool_bills_missing_from_legacy(wide: DataFrame, legacy: DataFrame) -> DataFrame:
     """Wide pool rows whose bill key has no legacy row."""
-    keys = legacy.select(F.col("bill_of_lading").alias("_bill"))
+    keys = legacy.select(F.col("bill_of_lading").alias("_bill")).distinct()
     return wide.join(keys, wide["bill_of_lading"] == keys["_bill"], "left_anti")
 
 
 def erp_pos_missing_from_pool(erp: DataFrame, by_po: DataFrame) -> DataFrame:
     """Cleaned erp rows whose PO never appears on the invoices (missing
     matches missing)."""
-    keys = by_po.select(F.col("customer_po_number").alias("_po"))
+    keys = by_po.select(F.col("customer_po_number").alias("_po")).distinct()
     return erp.join(keys, erp["customer_po_number"].eqNullSafe(keys["_po"]), "left_anti")
 
 
