@@ -140,8 +140,13 @@ def parse_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invoice_layout_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Layout facts of every delivery; failing files have header_ok false."""
-    return inv.invoice_layout_check(_text(spark, tables_dir))
+    """Layout facts of every delivery; the deliveries whose heading is not
+    the expected one are also stored as ``invoice_layout_failures``."""
+    store = _store(spark, tables_dir)
+    checked = store.write(inv.invoice_layout_check(_text(spark, tables_dir)),
+                          "invoice_layout_check")
+    store.write(checked.where(~checked["header_ok"]), "invoice_layout_failures")
+    return checked
 
 
 def duplicate_invoice_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
