@@ -3,8 +3,8 @@
     python -m palletrec QUERY TABLES_DIR [--out PATH] [--show N] [--store ROOT]
 
 The query runs on the feed tables under TABLES_DIR.  With ``--out`` the
-result is written there as Parquet (replacing it); otherwise the first rows
-are printed.  ``--store`` sets where jobs keep their stored tables.
+result is written there as Parquet (the path must not exist yet); otherwise
+the first rows are printed.  ``--store`` sets where jobs keep their stored tables.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
         spark.conf.set("spark.palletrec.store", args.store)
     df = queries[args.query](spark, args.tables_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 
