@@ -12,9 +12,12 @@ from palletrec.operators import audits, compare, erp, legacy, pool
 from palletrec.sources import tables
 
 
-@pytest.fixture(scope="module")
-def d(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def d(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} not present")
+    return path
 
 
 @pytest.fixture(scope="module")
