@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 
 from palletrec import catalog
 from palletrec.session import local_session
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--store")
     parser.add_argument("--cores", type=int, default=8)
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = local_session(cores=args.cores)
     if args.store:
         spark.conf.set("spark.palletrec.store", args.store)

@@ -13,9 +13,13 @@ of a shuffle join are split by adaptive execution (``skewJoin``), which
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Rows up to which a lookup side is shipped whole to every task.  A receipt
 # map row (party name and location) takes about 100 bytes, so the bound keeps
 # a broadcast near 50 MB.
@@ -28,7 +32,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     Call it on a side that is already stored (a cheap count), not on a long
     lazy plan that the count would compute twice."""
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if n <= max_rows:
+        log.info("broadcasting a lookup side of %d rows", n)
+        return F.broadcast(df)
+    log.info("lookup side exceeds %d rows; joining by shuffle", max_rows)
+    return df
 
 
 def suffixed(df: DataFrame, suffix: str) -> DataFrame:

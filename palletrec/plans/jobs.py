@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,6 +28,8 @@ from palletrec.plans.store import FeedMissing, Store
 from palletrec.sources import tables
 from palletrec.sources.csv_export import write_csv
 
+log = logging.getLogger(__name__)
+
 EXPORT_NAMES = {
     "legacy": "legacy-data",
     "erp": "erp-data",
@@ -307,9 +310,11 @@ def reconcile_all(spark: SparkSession, tables_dir: str, store: Store,
         if not (set(deps) & rebuilt) and run_store.exists(marker):
             row = run_store.read(marker).first()
             if row is not None and row["fingerprint"] == fp:
+                log.info("run %s: reusing %s (%s rows)", run_date, name, row["rows"])
                 return name, int(row["rows"]), False
         stored = run_store.write(builders[name](), name)
         n = stored.count()
+        log.info("run %s: built %s (%d rows)", run_date, name, n)
         run_store.write(spark.createDataFrame(
             [(name, fp, n)], "output string, fingerprint string, rows bigint"), marker)
         return name, n, True

@@ -20,12 +20,16 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import logging
 import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+log = logging.getLogger(__name__)
+
+
 class FeedMissing(RuntimeError):
     """A job needs a stored table that has not been written yet."""
 
@@ -88,6 +92,7 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        log.info("stored %s", self.path(name))
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
