@@ -508,12 +508,12 @@ def upsert_pool_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invoice_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream arriving invoice files into the landed movement table."""
-    source = tables.table_path(tables_dir, "invoice_text")
+    source = streams.table_source(tables_dir)
     return streams.invoice_stream(spark, source, _store(spark, tables_dir))
 
 
 def reconcile_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy-based reconciliation kept current over arriving invoices."""
-    source = tables.table_path(tables_dir, "invoice_text")
+    source = streams.table_source(tables_dir)
     rows = streams.reconcile_stream(spark, source, tables_dir, _store(spark, tables_dir))
     return rows.select(*FILTER_MATCH_COLUMNS)
