@@ -80,12 +80,14 @@ def poisoned_erp_groups(extract: DataFrame) -> DataFrame:
 
 
 def plant_digits(extract: DataFrame) -> DataFrame:
+    """Per data line: the branch-plant text and its digits as a number."""
     rows = erp_data_rows(extract)
     return rows.select("extract_id", "row_no", "branch_plant",
                        digits_number("branch_plant").alias("ship_location"))
 
 
 def po_fallback_erp(extract: DataFrame) -> DataFrame:
+    """Per data line: the customer PO, else the order number."""
     rows = erp_data_rows(extract)
     return rows.select(
         "extract_id", "row_no",
@@ -95,6 +97,7 @@ def po_fallback_erp(extract: DataFrame) -> DataFrame:
 
 
 def serial_dates(extract: DataFrame) -> DataFrame:
+    """Per data line: ship and receipt dates from their day serials."""
     rows = erp_data_rows(extract)
     return rows.select(
         "extract_id", "row_no",
@@ -104,6 +107,7 @@ def serial_dates(extract: DataFrame) -> DataFrame:
 
 
 def ship_or_receipt_labels(extract: DataFrame) -> DataFrame:
+    """Per data line: 'Ship' when it has a ship date, else 'Receipt'."""
     rows = erp_data_rows(extract)
     return rows.select("extract_id", "row_no",
                        ship_or_receipt(serial_to_date("actual_ship_date")).alias("ship_or_receipt"))

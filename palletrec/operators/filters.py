@@ -33,10 +33,12 @@ def filter_equals(df: DataFrame, column: str, value: str) -> DataFrame:
 
 
 def filter_ship_receipt(df: DataFrame, label: str, column: str = "ship_or_receipt") -> DataFrame:
+    """Rows with the given Ship/Receipt label; 'All' keeps every row."""
     return filter_equals(df, column, label)
 
 
 def filter_match(df: DataFrame, choice: str, column: str = "match") -> DataFrame:
+    """Rows with the given match flag; 'All' keeps every row."""
     return filter_equals(df, column, choice)
 
 

@@ -153,6 +153,7 @@ def pool_by_po(wide: DataFrame) -> DataFrame:
 
 
 def split_references(movements: DataFrame) -> DataFrame:
+    """Per invoice line: the reference and its location and bill parts."""
     ref2 = clean_text("reference2")
     return movements.select(
         "umi", "reference2",
@@ -162,10 +163,12 @@ def split_references(movements: DataFrame) -> DataFrame:
 
 
 def quantity_numbers(movements: DataFrame) -> DataFrame:
+    """Per invoice line: the quantity text and its plain-decimal value."""
     return movements.select("umi", "quantity", plain_number("quantity").alias("plt_qty"))
 
 
 def po_fallback_pool(movements: DataFrame) -> DataFrame:
+    """Per invoice line: Reference3, else the digits of Reference2, as PO."""
     ref2 = clean_text("reference2")
     ref3 = clean_text("reference3")
     return movements.select(
