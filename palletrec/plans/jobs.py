@@ -275,19 +275,21 @@ def reconcile_all(spark: SparkSession, tables_dir: str, store: Store,
                   run_date: dt.date, parallelism: int = 4) -> DataFrame:
     """Clean all feeds and run the four reconciliations for ``run_date``.
 
-    Outputs go to ``runs/<run_date>/<output>``.  After each output a marker
-    records the input fingerprint and row count; a rerun reuses an output
-    only when its marker matches the current inputs and none of the outputs
-    it reads was rebuilt in this run, so a resumed run never mixes outputs
-    of different inputs.  Outputs that do not depend on each other are built
-    as concurrent Spark jobs, wave by wave: a comparison starts only after
-    both of its cleaned feeds are written.  A manifest with the run date is
-    written last."""
+    Outputs go to ``runs/<run_date>/<fingerprint>/<output>``, the fingerprint
+    naming the input files, so a run over changed inputs never overwrites the
+    outputs of an earlier one.  After each output a marker records its row
+    count; a rerun reuses an output when its marker is there and none of the
+    outputs it reads was rebuilt in this run, so a run resumed after a
+    failure completes the same set.  Outputs that do not depend on each
+    other are built as concurrent Spark jobs, wave by wave: a comparison
+    starts only after both of its cleaned feeds are written.  The manifest
+    ``runs/<run_date>/_manifest`` -- run date, fingerprint, outputs and row
+    counts -- is written last and is what readers follow."""
     run = f"runs/{run_date.isoformat()}"
     fp = input_fingerprint(spark, tables_dir)
     rebuilt: set[str] = set()
     counts: dict[str, int] = {}
-    run_store = Store(spark, store.path(run))
+    run_store = Store(spark, store.path(run, fp[:16]))
 
     def movements() -> DataFrame:
         return tables.pool_movements(spark, tables_dir)
@@ -326,7 +328,7 @@ def reconcile_all(spark: SparkSession, tables_dir: str, store: Store,
                 if fresh:
                     rebuilt.add(name)
     manifest = spark.createDataFrame(
-        [(name, counts[name], run_date, fp) for name, _ in RUN_STEPS],
-        "output string, rows bigint, run_date date, fingerprint string")
-    run_store.write(manifest, "_manifest")
-    return run_store.read("_manifest").select("output", "rows")
+        [(name, counts[name], run_date, fp, run_store.path(name)) for name, _ in RUN_STEPS],
+        "output string, rows bigint, run_date date, fingerprint string, path string")
+    store.write(manifest, f"{run}/_manifest")
+    return store.read(f"{run}/_manifest").select("output", "rows")

@@ -49,29 +49,48 @@ def test_reconcile_all_is_restartable(spark, store_root):
                      "pool_vs_legacy_by_legacy": 3, "pool_vs_erp_by_pool": 1,
                      "pool_vs_erp_by_erp": 3}
     run = store.path("runs", RUN.isoformat())
-    marks = {p: os.path.getmtime(p) for p in glob.glob(f"{run}/_done/*/_SUCCESS")}
+    marks = {p: os.path.getmtime(p) for p in glob.glob(f"{run}/*/_done/*/_SUCCESS")}
     assert len(marks) == 9
     again = counts(jobs.reconcile_all(spark, folder, store, RUN))
     assert again == first
     assert {p: os.path.getmtime(p) for p in marks} == marks
     manifest = store.read(f"runs/{RUN.isoformat()}/_manifest").collect()
     assert {r["run_date"] for r in manifest} == {RUN}
+    assert all(spark.read.parquet(r["path"]).count() == r["rows"] for r in manifest)
 
 
 def test_reconcile_all_resumes_without_mixing(spark, store_root):
     folder = write_tables(spark)
     store = Store.for_tables(spark, folder)
     jobs.reconcile_all(spark, folder, store, RUN)
-    run = Store(spark, store.path("runs", RUN.isoformat()))
-    # A failed later attempt leaves a marker of other inputs for one output.
-    marker = run.read("_done/clean_legacy").toPandas()
-    marker["fingerprint"] = "other-inputs"
-    run.write(spark.createDataFrame(marker), "_done/clean_legacy_tmp")
-    run.write(run.read("_done/clean_legacy_tmp"), "_done/clean_legacy")
+    fp_dir = glob.glob(store.path("runs", RUN.isoformat(), "*", "_done"))[0]
+    run = Store(spark, os.path.dirname(fp_dir))
+    # A stop before clean_legacy's marker was written: the output is rebuilt,
+    # and so is every comparison reading it.
+    import shutil
+    shutil.rmtree(run.path("_done", "clean_legacy"))
     before = os.path.getmtime(run.path("pool_vs_legacy_by_legacy", "_SUCCESS"))
+    untouched = os.path.getmtime(run.path("pool_vs_erp_by_erp", "_SUCCESS"))
     jobs.reconcile_all(spark, folder, store, RUN)
-    # clean_legacy was rebuilt, so every comparison reading it was rebuilt too.
     assert os.path.getmtime(run.path("pool_vs_legacy_by_legacy", "_SUCCESS")) > before
+    assert os.path.getmtime(run.path("pool_vs_erp_by_erp", "_SUCCESS")) == untouched
+
+
+def test_reconcile_all_changed_inputs_never_mix(spark, store_root):
+    folder = write_tables(spark)
+    store = Store.for_tables(spark, folder)
+    jobs.reconcile_all(spark, folder, store, RUN)
+    first = store.read(f"runs/{RUN.isoformat()}/_manifest").collect()
+    # New input files for the same run date.
+    legacy_table(spark, [("9", "55555", "C-1", 4.0, "3/1/2024")], extract_id=7).write.mode(
+        "append").parquet(tables.table_path(folder, "legacy_extract"))
+    jobs.reconcile_all(spark, folder, store, RUN)
+    second = store.read(f"runs/{RUN.isoformat()}/_manifest").collect()
+    assert {r["fingerprint"] for r in first} != {r["fingerprint"] for r in second}
+    old_paths = {r["path"] for r in first}
+    assert all(spark.read.parquet(p).count() >= 0 for p in old_paths)
+    counts = {r["output"]: r["rows"] for r in second}
+    assert counts["clean_legacy"] == 4
 
 
 def test_export_round_trip(spark, store_root):
