@@ -100,7 +100,7 @@ TABLES = ["pool_movements", "invoice_text", "legacy_extract", "erp_extract"]
 def duck(tables_dir):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+        con.read_parquet(f"{tables_dir}/{t}.parquet").create_view(t)
     return con
 
 
