@@ -106,8 +106,6 @@ SELECT customer_po_number_erp, actual_ship_date_erp, ship_or_receipt_erp,
 FROM ({POOL_VS_ERP_BY_ERP_SQL}) r
 WHERE actual_ship_date_erp BETWEEN DATE '2022-06-01' AND DATE '2022-08-31'"""
 
-RECONCILE_STREAM_SQL = f"""
-SELECT {_BY_LEGACY_COLUMNS} FROM ({POOL_VS_LEGACY_BY_LEGACY_SQL}) r"""
 
 DISPLAY_NAMES_SQL = f"""
 SELECT ship_location_legacy AS "Ship Location (Legacy)",

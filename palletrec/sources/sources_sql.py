@@ -44,3 +44,69 @@ SELECT file_name, arrived_at, CAST(count(*) AS INTEGER) AS lines,
   coalesce(bool_or(line_no > 15 AND NOT regexp_full_match(l, ',*') AND contains(l, '"')), false)
     AS quoted
 FROM t GROUP BY file_name, arrived_at"""
+
+_INVOICE_COLUMNS = [
+    "umi", "product_code", "sender_global_id", "sender_external_code", "sender_name",
+    "sender_town", "sender_country", "receiver_global_id", "receiver_external_code",
+    "receiver_name", "receiver_town", "receiver_country", "quantity", "transaction_status",
+    "reason_code", "reason_description", "reference1", "reference2", "reference3",
+    "date_of_notification", "movement_date", "pricing_date", "transaction_type", "corr_rev",
+]
+_LANDED = ["umi", "sender_name", "receiver_name", "quantity", "reference2", "reference3",
+           "movement_date", "transaction_type"]
+
+# Fields of a line: a double-quoted field (quotes doubled inside) or a run of
+# non-commas, each followed by the comma appended to the line.
+_FIELDS = """list_transform(
+    regexp_extract_all(l || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+    lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"'
+                   THEN replace(f[2:-2], '""', '"') ELSE f END)"""
+
+_CLEAN_NAME = ("regexp_replace(regexp_replace(lower(trim(n)), '[^a-z0-9]+', '_', 'g'), "
+               "'^_+|_+$', '', 'g')")
+
+
+def _parsed(deliveries: str, columns: list[str]) -> str:
+    picked = ",\n  ".join(
+        f"nullif(trim(d.fields[list_position(h.names, '{c}')]), '') AS {c}" for c in columns)
+    return f"""
+WITH t AS (
+  SELECT file_name, line_no, arrived_at, regexp_replace(line, '\\r$', '') AS l
+  FROM ({deliveries}) x),
+heads AS (
+  SELECT file_name, arrived_at, list_transform({_FIELDS}, lambda n: {_CLEAN_NAME}) AS names
+  FROM t WHERE line_no = 15),
+data AS (
+  SELECT file_name, arrived_at, line_no, {_FIELDS} AS fields
+  FROM t WHERE line_no > 15 AND NOT regexp_full_match(l, ',*'))
+SELECT d.file_name, d.line_no, d.arrived_at,
+  {picked}
+FROM data d JOIN heads h ON d.file_name = h.file_name AND d.arrived_at = h.arrived_at"""
+
+
+PARSE_INVOICE_LINES_SQL = _parsed("SELECT * FROM invoice_text", _INVOICE_COLUMNS)
+
+LATEST_DELIVERIES_SQL = """
+SELECT i.* FROM invoice_text i
+JOIN (SELECT file_name, max(arrived_at) AS arrived_at FROM invoice_text GROUP BY file_name) m
+  ON i.file_name = m.file_name AND i.arrived_at = m.arrived_at"""
+
+LOAD_INVOICE_FILES_SQL = _parsed(LATEST_DELIVERIES_SQL, _LANDED)
+
+UPSERT_POOL_MOVEMENTS_SQL = f"""
+WITH landed AS ({LOAD_INVOICE_FILES_SQL}),
+both_sides AS (
+  SELECT umi, landed_at AS t, 0 AS src, sender_name, receiver_name, quantity, reference2,
+    reference3, movement_date, source_file, line_no
+  FROM pool_movements WHERE umi IS NOT NULL
+  UNION ALL
+  SELECT umi, arrived_at, 1, sender_name, receiver_name, quantity, reference2, reference3,
+    movement_date, file_name, line_no
+  FROM landed WHERE umi IS NOT NULL)
+SELECT umi, sender_name, receiver_name, quantity, reference2, reference3, movement_date,
+  source_file, line_no, t AS landed_at
+FROM both_sides
+QUALIFY row_number() OVER (PARTITION BY umi ORDER BY t DESC, src DESC,
+  sender_name DESC NULLS LAST, receiver_name DESC NULLS LAST, quantity DESC NULLS LAST,
+  reference2 DESC NULLS LAST, reference3 DESC NULLS LAST, movement_date DESC NULLS LAST,
+  source_file DESC NULLS LAST, line_no DESC NULLS LAST) = 1"""

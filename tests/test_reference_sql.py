@@ -9,6 +9,7 @@ from palletrec import catalog
 from palletrec.operators import audits_sql, compare_sql, erp_sql, legacy_sql, pool_sql
 from palletrec.plans import jobs_sql
 from palletrec.sources import sources_sql
+from palletrec.streaming import streaming_sql
 
 from tests.compare_util import same_rows
 
@@ -92,6 +93,12 @@ CASES = [
     ("reconcile_all", catalog.reconcile_all, jobs_sql.RECONCILE_ALL_SQL),
     ("reconciliation_summary", catalog.reconciliation_summary,
      audits_sql.RECONCILIATION_SUMMARY_SQL),
+    ("parse_invoice_lines", catalog.parse_invoice_lines, sources_sql.PARSE_INVOICE_LINES_SQL),
+    ("load_invoice_files", catalog.load_invoice_files, sources_sql.LOAD_INVOICE_FILES_SQL),
+    ("invoice_stream", catalog.invoice_stream, streaming_sql.INVOICE_STREAM_SQL),
+    ("reconcile_stream", catalog.reconcile_stream, streaming_sql.RECONCILE_STREAM_SQL),
+    ("upsert_pool_movements", catalog.upsert_pool_movements,
+     sources_sql.UPSERT_POOL_MOVEMENTS_SQL),
 ]
 
 TABLES = ["pool_movements", "invoice_text", "legacy_extract", "erp_extract"]
