@@ -110,3 +110,45 @@ QUALIFY row_number() OVER (PARTITION BY umi ORDER BY t DESC, src DESC,
   sender_name DESC NULLS LAST, receiver_name DESC NULLS LAST, quantity DESC NULLS LAST,
   reference2 DESC NULLS LAST, reference3 DESC NULLS LAST, movement_date DESC NULLS LAST,
   source_file DESC NULLS LAST, line_no DESC NULLS LAST) = 1"""
+
+
+def _plain(x: str) -> str:
+    t = f"trim({x})"
+    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END)")
+
+
+INVOICE_BALANCE_CHECK_SQL = f"""
+WITH t AS (
+  SELECT file_name, line_no, arrived_at, regexp_replace(line, '\\r$', '') AS l
+  FROM invoice_text),
+bal AS (SELECT file_name, arrived_at, {_FIELDS} AS f FROM t WHERE line_no = 12),
+b AS (
+  SELECT file_name, arrived_at, nullif(trim(f[2]), '') AS product_code,
+    {_plain('f[3]')} AS opening_balance, {_plain('f[4]')} AS closing_balance
+  FROM bal),
+m AS (
+  SELECT file_name, arrived_at, product_code, {_plain('quantity')} AS qty,
+    transaction_type AS kind
+  FROM ({PARSE_INVOICE_LINES_SQL}) p),
+s AS (
+  SELECT *, CASE WHEN kind IN ('Transfer In', 'Depot Issue') THEN qty
+                 WHEN kind IN ('Transfer Out', 'Depot Return') THEN -qty END AS signed
+  FROM m),
+per AS (
+  SELECT file_name, arrived_at, product_code, count(*) AS movement_lines,
+    coalesce(sum(signed) FILTER (WHERE signed > 0), 0.0) AS pallets_in,
+    coalesce(sum(-signed) FILTER (WHERE signed < 0), 0.0) AS pallets_out,
+    count(*) FILTER (WHERE qty IS NULL OR signed IS NULL) AS unreadable_lines
+  FROM s GROUP BY file_name, arrived_at, product_code)
+SELECT b.file_name, b.arrived_at, b.product_code, b.opening_balance, b.closing_balance,
+  coalesce(per.movement_lines, 0) AS movement_lines,
+  coalesce(per.pallets_in, 0.0) AS pallets_in,
+  coalesce(per.pallets_out, 0.0) AS pallets_out,
+  coalesce(per.unreadable_lines, 0) AS unreadable_lines,
+  b.closing_balance - b.opening_balance
+    - (coalesce(per.pallets_in, 0.0) - coalesce(per.pallets_out, 0.0)) AS difference,
+  (b.closing_balance - b.opening_balance
+    - (coalesce(per.pallets_in, 0.0) - coalesce(per.pallets_out, 0.0))) = 0 AS balanced
+FROM b LEFT JOIN per ON b.file_name = per.file_name AND b.arrived_at = per.arrived_at
+  AND b.product_code = per.product_code"""

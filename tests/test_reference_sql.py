@@ -99,6 +99,8 @@ CASES = [
     ("reconcile_stream", catalog.reconcile_stream, streaming_sql.RECONCILE_STREAM_SQL),
     ("upsert_pool_movements", catalog.upsert_pool_movements,
      sources_sql.UPSERT_POOL_MOVEMENTS_SQL),
+    ("invoice_balance_check", catalog.invoice_balance_check,
+     sources_sql.INVOICE_BALANCE_CHECK_SQL),
 ]
 
 TABLES = ["pool_movements", "invoice_text", "legacy_extract", "erp_extract"]
