@@ -502,8 +502,7 @@ def upsert_pool_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed movements merged with new invoice lines by movement id."""
     store = _store(spark, tables_dir)
     landed = landing.land_invoice_files(_text(spark, tables_dir), store)
-    merged = landing.upsert_movements(_movements(spark, tables_dir), landed)
-    return store.write(merged, landing.UPSERTED_TABLE)
+    return landing.merge_movements(_movements(spark, tables_dir), landed, store)
 
 
 def invoice_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 log = logging.getLogger(__name__)
@@ -95,16 +96,19 @@ class Store:
         log.info("stored %s", self.path(name))
         return self.read(name)
 
-    def read(self, name: str) -> DataFrame:
-        """Read a stored table; ``FeedMissing`` when it was never written."""
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Read a stored table; ``FeedMissing`` when it was never written.
+        Partitioned tables pass their ``schema``: one written empty has no
+        files to infer it from."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
-            return self.spark.read.parquet(self.path(name))
+            return reader.parquet(self.path(name))
         except AnalysisException as exc:
             raise FeedMissing(f"stored table {name!r} not found under {self.root}") from exc
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str, schema: StructType | None = None) -> bool:
         try:
-            self.spark.read.parquet(self.path(name))
+            self.read(name, schema)
             return True
-        except AnalysisException:
+        except FeedMissing:
             return False
