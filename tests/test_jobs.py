@@ -119,3 +119,29 @@ def test_report_fails_clearly_without_feeds(spark, store_root):
     store = Store(spark, tempfile.mkdtemp(prefix="empty-", dir="/tmp"))
     with pytest.raises(FeedMissing, match="clean_pool_wide"):
         jobs.pool_legacy_report_by_pool(store, "All")
+
+
+def test_feed_jobs_store_and_export(spark, store_root):
+    folder = write_tables(spark)
+    store = Store.for_tables(spark, folder)
+    narrow = jobs.pool_job(spark, folder, store, RUN)
+    assert narrow.count() == store.read("clean_pool_narrow").count() == 3
+    for name in ("receipt_map", "clean_pool_wide", "fanout_audit"):
+        assert store.exists(name), name
+    exported = read_csv_text(spark, jobs.export_path(store, jobs.EXPORT_NAMES["pool"], RUN))
+    assert exported.columns == store.read("clean_pool_wide").columns
+    assert exported.count() == 4
+    audit = store.read("fanout_audit").first()
+    assert (audit["lines"], audit["fanned_rows"]) == (3, 4)
+
+    rows = jobs.erp_report(spark, folder, store, [60], "Ship", RUN)
+    assert [(r["customer_po_number"], r["plt_qty"]) for r in rows.collect()] == [("PO1", 5.0)]
+    poisoned = store.read("poisoned_erp_groups").collect()
+    assert [(r["customer_po_number"], r["bad_lines"]) for r in poisoned] == [("PO3", 1)]
+    assert read_csv_text(spark, jobs.export_path(store, jobs.EXPORT_NAMES["erp"], RUN)).count() == 2
+
+    rows = jobs.legacy_report(spark, folder, store, dt.date(2024, 2, 19), dt.date(2024, 2, 19),
+                              ["All"], RUN)
+    assert [r["bill_of_lading"] for r in rows.collect()] == ["00700123"]
+    assert read_csv_text(spark, jobs.export_path(store, jobs.EXPORT_NAMES["legacy"],
+                                                 RUN)).count() == 3
