@@ -171,6 +171,12 @@ def invoice_date(c) -> F.Column:
     return F.try_to_date(F.trim(c), "d.M.yyyy")
 
 
+def _days_late():
+    """Days from the movement to its notification."""
+    return F.datediff(invoice_date(F.col("date_of_notification")),
+                      invoice_date(F.col("movement_date")))
+
+
 def late_notified_movements(movements: DataFrame, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Invoice lines notified more than ``after_days`` days after the
     movement: they are billed on a later invoice than the week they moved,
@@ -250,3 +256,39 @@ def weekly_pallet_flow(movements: DataFrame) -> DataFrame:
         F.count(F.when(F.col("qty").isNull(), 1)).alias("unreadable_lines"),
     )
     return out.withColumn("net_pallets", F.col("pallets_received") - F.col("pallets_sent"))
+
+
+def differences_from_late_notifications(report: DataFrame, movements: DataFrame,
+                                        after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Differing rows of the legacy-based reconciliation, each with the
+    number of late-notified invoice lines (and their pallets) carrying its
+    bill key: a difference with late lines behind it is likely a timing
+    difference rather than a missing shipment.
+
+    Late lines are reduced to one row per bill key (combined map-side) before
+    the join, so a key shared by many late lines costs one row."""
+    from palletrec.functions.text import (
+        key_part,
+        pad_left,
+        reference_bill,
+        reference_location,
+    )
+
+    ref2 = clean_text_col("reference2")
+    loc = pad_left(reference_location(ref2), 3)
+    key = F.concat(key_part(loc), key_part(pad_left(reference_bill(ref2), 5)))
+    qty = F.trim(F.col("quantity"))
+    late = movements.where(_days_late() > after_days)
+    per_key = late.select(key.alias("_key"),
+                          F.when(qty.rlike(_PLAIN), qty.try_cast("double")).alias("_qty"))
+    per_key = per_key.groupBy("_key").agg(
+        F.count(F.lit(1)).alias("late_lines"),
+        F.coalesce(F.sum("_qty"), F.lit(0.0)).alias("late_pallets"))
+    differing = report.where(F.col("match") == "N").select(
+        "bill_of_lading_legacy", "ship_location_legacy", "ship_date_legacy", "plt_qty_legacy",
+        "bill_of_lading_pool", "plt_qty_pool", "qty_difference")
+    out = differing.join(per_key, differing["bill_of_lading_legacy"] == per_key["_key"], "left")
+    return out.select(
+        *differing.columns,
+        F.coalesce("late_lines", F.lit(0)).alias("late_lines"),
+        F.coalesce("late_pallets", F.lit(0.0)).alias("late_pallets"))

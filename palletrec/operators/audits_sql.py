@@ -7,6 +7,7 @@ from palletrec.operators.compare_sql import (
     POOL_VS_LEGACY_BY_LEGACY_SQL,
     POOL_VS_LEGACY_BY_POOL_SQL,
 )
+from palletrec.functions import sql_fragments as S
 from palletrec.operators.erp_sql import CLEAN_ERP_SQL
 from palletrec.operators.legacy_sql import CLEAN_LEGACY_SQL
 from palletrec.operators.pool_sql import CLEAN_POOL_WIDE_SQL, POOL_BY_PO_SQL
@@ -129,3 +130,20 @@ RECONCILIATION_SUMMARY_SQL = "\nUNION ALL\n".join([
     _summary("pool_vs_erp_by_pool", POOL_VS_ERP_BY_POOL_SQL, "plt_qty_erp"),
     _summary("pool_vs_erp_by_erp", POOL_VS_ERP_BY_ERP_SQL, "plt_qty_erp"),
 ])
+
+_LATE_KEY = (S.key_part(S.pad_left(S.reference_location(S.clean_text("reference2")), 3)) + " || "
+             + S.key_part(S.pad_left(S.reference_bill(S.clean_text("reference2")), 5)))
+
+DIFFERENCES_FROM_LATE_NOTIFICATIONS_SQL = f"""
+WITH late AS (
+  SELECT {_LATE_KEY} AS k, {S.plain_number('quantity')} AS q
+  FROM pool_movements
+  WHERE CAST(try_strptime(trim(date_of_notification), '%d.%m.%Y') AS DATE)
+      - CAST(try_strptime(trim(movement_date), '%d.%m.%Y') AS DATE) > 7),
+per_key AS (SELECT k, count(*) AS late_lines, coalesce(sum(q), 0.0) AS late_pallets
+            FROM late GROUP BY k)
+SELECT r.bill_of_lading_legacy, r.ship_location_legacy, r.ship_date_legacy, r.plt_qty_legacy,
+  r.bill_of_lading_pool, r.plt_qty_pool, r.qty_difference,
+  coalesce(p.late_lines, 0) AS late_lines, coalesce(p.late_pallets, 0.0) AS late_pallets
+FROM ({POOL_VS_LEGACY_BY_LEGACY_SQL}) r LEFT JOIN per_key p ON r.bill_of_lading_legacy = p.k
+WHERE r.match = 'N'"""

@@ -101,6 +101,8 @@ CASES = [
      sources_sql.UPSERT_POOL_MOVEMENTS_SQL),
     ("invoice_balance_check", catalog.invoice_balance_check,
      sources_sql.INVOICE_BALANCE_CHECK_SQL),
+    ("differences_from_late_notifications", catalog.differences_from_late_notifications,
+     audits_sql.DIFFERENCES_FROM_LATE_NOTIFICATIONS_SQL),
 ]
 
 TABLES = ["pool_movements", "invoice_text", "legacy_extract", "erp_extract"]
