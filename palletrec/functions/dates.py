@@ -11,7 +11,7 @@ when that gives no valid date, year-first:
 ``/``, ``-`` and ``.`` are interchangeable separators; months and days may have
 one or two digits.  Each shape picks its parts with a regular expression, the
 parts are normalised to ``yyyy-MM-dd`` and ``try_to_date`` rejects impossible
-dates (month 13, 31 February), so a failed month-first reading falls through
+dates (month 13, 31 February, year 0), so a failed month-first reading falls through
 to the year-first one.  Everything stays in built-in expressions.
 """
 
@@ -42,13 +42,14 @@ def _pivot_year(yy: Column) -> Column:
 
 
 def _ymd(year: Column, month: Column, day: Column) -> Column:
+    """The date of the parts, NULL when impossible (year 0 included)."""
     text = F.concat_ws(
         "-",
         F.lpad(year.cast("string"), 4, "0"),
         F.lpad(month.cast("string"), 2, "0"),
         F.lpad(day.cast("string"), 2, "0"),
     )
-    return F.try_to_date(text, "yyyy-MM-dd")
+    return F.when(year.cast("int") >= 1, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def _part(s: Column, pattern: str, group: int) -> Column:
