@@ -28,10 +28,13 @@ SERIAL_EPOCH = "1899-12-30"
 _SERIAL_MIN = -693593
 _SERIAL_MAX = 2958465
 
-_MDY_LONG = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# Four-digit years of 0000 are excluded by the patterns themselves (there is
+# no year 0), which keeps the generated code small.
+_MDY_LONG = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})$"
 _MDY_SHORT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
-_YMD = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.][0-9]*)?)?)?$"
-_EIGHT = r"^[0-9]{8}$"
+_YMD = r"^((?!0000)[0-9]{4})/([0-9]{1,2})/([0-9]{1,2})([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.][0-9]*)?)?)?$"
+_EIGHT_MDY = r"^[0-9]{4}(?!0000)[0-9]{4}$"
+_EIGHT_YMD = r"^(?!0000)[0-9]{8}$"
 _SIX = r"^[0-9]{6}$"
 
 
@@ -42,14 +45,14 @@ def _pivot_year(yy: Column) -> Column:
 
 
 def _ymd(year: Column, month: Column, day: Column) -> Column:
-    """The date of the parts, NULL when impossible (year 0 included)."""
+    """The date of the parts, NULL when impossible."""
     text = F.concat_ws(
         "-",
         F.lpad(year.cast("string"), 4, "0"),
         F.lpad(month.cast("string"), 2, "0"),
         F.lpad(day.cast("string"), 2, "0"),
     )
-    return F.when(year.cast("int") >= 1, F.try_to_date(text, "yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def _part(s: Column, pattern: str, group: int) -> Column:
@@ -69,12 +72,12 @@ def parse_mixed_date(c: Column | str) -> Column:
         .when(s.rlike(_MDY_SHORT),
               _ymd(_pivot_year(_part(s, _MDY_SHORT, 3)), _part(s, _MDY_SHORT, 1),
                    _part(s, _MDY_SHORT, 2)))
-        .when(s.rlike(_EIGHT), _ymd(sub(5, 4), sub(1, 2), sub(3, 2)))
+        .when(s.rlike(_EIGHT_MDY), _ymd(sub(5, 4), sub(1, 2), sub(3, 2)))
         .when(s.rlike(_SIX), _ymd(_pivot_year(sub(5, 2)), sub(1, 2), sub(3, 2)))
     )
     year_first = (
         F.when(s.rlike(_YMD), _ymd(_part(s, _YMD, 1), _part(s, _YMD, 2), _part(s, _YMD, 3)))
-        .when(s.rlike(_EIGHT), _ymd(sub(1, 4), sub(5, 2), sub(7, 2)))
+        .when(s.rlike(_EIGHT_YMD), _ymd(sub(1, 4), sub(5, 2), sub(7, 2)))
         .when(s.rlike(_SIX), _ymd(_pivot_year(sub(1, 2)), sub(3, 2), sub(5, 2)))
     )
     return F.coalesce(month_first, year_first)
