@@ -9,10 +9,10 @@ when that gives no valid date, year-first:
   ``yyyyMMdd``, six digits ``yyMMdd``.
 
 ``/``, ``-`` and ``.`` are interchangeable separators; months and days may have
-one or two digits.  Each shape picks its parts with a regular expression, the
-parts are normalised to ``yyyy-MM-dd`` and ``try_to_date`` rejects impossible
-dates (month 13, 31 February, year 0), so a failed month-first reading falls through
-to the year-first one.  Everything stays in built-in expressions.
+one or two digits.  Each shape is a regular expression whose replacement
+rewrites the text to year-month-day, and ``try_to_date`` rejects impossible
+dates (month 13, 31 February, year 0), so a failed month-first reading falls
+through to the year-first one.  Everything stays in built-in expressions.
 """
 
 from __future__ import annotations
@@ -28,59 +28,42 @@ SERIAL_EPOCH = "1899-12-30"
 _SERIAL_MIN = -693593
 _SERIAL_MAX = 2958465
 
-# Four-digit years of 0000 are excluded by the patterns themselves (there is
-# no year 0), which keeps the generated code small.
-_MDY_LONG = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})$"
-_MDY_SHORT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
-_YMD = r"^((?!0000)[0-9]{4})/([0-9]{1,2})/([0-9]{1,2})([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.][0-9]*)?)?)?$"
-_EIGHT_MDY = r"^[0-9]{4}(?!0000)[0-9]{4}$"
-_EIGHT_YMD = r"^(?!0000)[0-9]{8}$"
-_SIX = r"^[0-9]{6}$"
-
-
-def _pivot_year(yy: Column) -> Column:
-    """Two-digit year: 00-68 -> 2000-2068, 69-99 -> 1969-1999."""
-    y = yy.cast("int")
-    return F.when(y < 69, y + 2000).otherwise(y + 1900)
-
-
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    """The date of the parts, NULL when impossible."""
-    text = F.concat_ws(
-        "-",
-        F.lpad(year.cast("string"), 4, "0"),
-        F.lpad(month.cast("string"), 2, "0"),
-        F.lpad(day.cast("string"), 2, "0"),
-    )
-    return F.try_to_date(text, "yyyy-MM-dd")
-
-
-def _part(s: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(s, pattern, group)
+_Y4 = r"((?!0000)[0-9]{4})"   # a four-digit year; there is no year 0
+_MD = r"([0-9]{1,2})"          # a month or day of one or two digits
+_YY20 = r"([0-5][0-9]|6[0-8])"  # two-digit years read as 20xx
+_YY19 = r"(69|[7-9][0-9])"      # two-digit years read as 19xx
+_TIME = r"([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([/.][0-9]*)?)?)?"
+
+# Each accepted shape, as a pattern over the separator-normalised text and a
+# replacement that rewrites it to year-month-day; month-first shapes first.
+MONTH_FIRST = [
+    (rf"^{_MD}/{_MD}/{_Y4}$", "$3-$1-$2"),
+    (rf"^{_MD}/{_MD}/{_YY20}$", "20$3-$1-$2"),
+    (rf"^{_MD}/{_MD}/{_YY19}$", "19$3-$1-$2"),
+    (rf"^([0-9]{{2}})([0-9]{{2}}){_Y4}$", "$3-$1-$2"),
+    (rf"^([0-9]{{2}})([0-9]{{2}}){_YY20}$", "20$3-$1-$2"),
+    (rf"^([0-9]{{2}})([0-9]{{2}}){_YY19}$", "19$3-$1-$2"),
+]
+YEAR_FIRST = [
+    (rf"^{_Y4}/{_MD}/{_MD}{_TIME}$", "$1-$2-$3"),
+    (rf"^{_Y4}([0-9]{{2}})([0-9]{{2}})$", "$1-$2-$3"),
+    (rf"^{_YY20}([0-9]{{2}})([0-9]{{2}})$", "20$1-$2-$3"),
+    (rf"^{_YY19}([0-9]{{2}})([0-9]{{2}})$", "19$1-$2-$3"),
+]
 
 
 def parse_mixed_date(c: Column | str) -> Column:
-    """Parse a legacy ship date written month-first or year-first."""
-    s = F.regexp_replace(clean_text(c), "[-.]", "/")
+    """Parse a legacy ship date written month-first or year-first.
 
-    def sub(pos: int, length: int) -> Column:
-        return F.substring(s, pos, length)
-
-    month_first = (
-        F.when(s.rlike(_MDY_LONG),
-               _ymd(_part(s, _MDY_LONG, 3), _part(s, _MDY_LONG, 1), _part(s, _MDY_LONG, 2)))
-        .when(s.rlike(_MDY_SHORT),
-              _ymd(_pivot_year(_part(s, _MDY_SHORT, 3)), _part(s, _MDY_SHORT, 1),
-                   _part(s, _MDY_SHORT, 2)))
-        .when(s.rlike(_EIGHT_MDY), _ymd(sub(5, 4), sub(1, 2), sub(3, 2)))
-        .when(s.rlike(_SIX), _ymd(_pivot_year(sub(5, 2)), sub(1, 2), sub(3, 2)))
-    )
-    year_first = (
-        F.when(s.rlike(_YMD), _ymd(_part(s, _YMD, 1), _part(s, _YMD, 2), _part(s, _YMD, 3)))
-        .when(s.rlike(_EIGHT_YMD), _ymd(sub(1, 4), sub(5, 2), sub(7, 2)))
-        .when(s.rlike(_SIX), _ymd(_pivot_year(sub(1, 2)), sub(3, 2), sub(5, 2)))
-    )
-    return F.coalesce(month_first, year_first)
+    Each shape is one ``regexp_replace`` that rewrites matching text to
+    year-month-day, read by ``try_to_date``; text a shape does not match is
+    left with '/' separators, which never reads as a date, so the first shape
+    that yields a valid date wins.  Every branch reads the text once, which
+    keeps the generated code small inside aggregations."""
+    s = F.regexp_replace(clean_text(c), "[-.]", "/")
+    attempts = [F.try_to_date(F.regexp_replace(s, pattern, to), "yyyy-M-d")
+                for pattern, to in MONTH_FIRST + YEAR_FIRST]
+    return F.coalesce(*attempts)
 
 
 def serial_to_date(c: Column | str) -> Column:

@@ -78,7 +78,7 @@ def py_date(s):
         first = make(pivot(t[4:]), t[:2], t[2:4])
     if first is not None:
         return first
-    if m := re.fullmatch(r"(\d{4})/(\d{1,2})/(\d{1,2})([ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d*)?)?)?", t):
+    if m := re.fullmatch(r"(\d{4})/(\d{1,2})/(\d{1,2})([ T]\d{1,2}:\d{1,2}(:\d{1,2}([/.]\d*)?)?)?", t):
         return make(m[1], m[2], m[3])
     if re.fullmatch(r"\d{8}", t):
         return make(t[:4], t[4:6], t[6:])
@@ -116,7 +116,7 @@ dates = st.lists(st.one_of(
               st.sampled_from(["/", "-", "."])),
     st.builds(lambda y, m, d, tail: f"{y}-{m:02d}-{d:02d}{tail}",
               st.sampled_from(["2023", "2024", "1999"]), st.integers(0, 13), st.integers(0, 32),
-              st.sampled_from(["", " 00:00:00", " 12:30"])),
+              st.sampled_from(["", " 00:00:00", " 12:30", " 00:00:00.000", "T08:15:00"])),
     st.text(alphabet="0123456789", min_size=5, max_size=9),
     st.sampled_from(["TBD", "", "  ", "31/02/2023", "00/00/0000"])), min_size=1, max_size=300)
 
