@@ -55,13 +55,13 @@ YEAR_FIRST = [
 def parse_mixed_date(c: Column | str) -> Column:
     """Parse a legacy ship date written month-first or year-first.
 
-    Each shape is one ``regexp_replace`` that rewrites matching text to
-    year-month-day, read by ``try_to_date``; text a shape does not match is
-    left with '/' separators, which never reads as a date, so the first shape
-    that yields a valid date wins.  Every branch reads the text once, which
-    keeps the generated code small inside aggregations."""
+    Each shape that matches rewrites the text to year-month-day with one
+    ``regexp_replace``, read by ``try_to_date``; the first shape that yields
+    a valid date wins.  Branches only parse text their shape matches, and the
+    expression stays small inside aggregations."""
     s = F.regexp_replace(clean_text(c), "[-.]", "/")
-    attempts = [F.try_to_date(F.regexp_replace(s, pattern, to), "yyyy-M-d")
+    attempts = [F.when(s.rlike(pattern),
+                       F.try_to_date(F.regexp_replace(s, pattern, to), "yyyy-M-d"))
                 for pattern, to in MONTH_FIRST + YEAR_FIRST]
     return F.coalesce(*attempts)
 
