@@ -57,7 +57,7 @@ def erp_job(spark: SparkSession, tables_dir: str, store: Store,
             run_date: dt.date | None = None) -> DataFrame:
     """Clean the erp extract, quarantine spoiled groups, store, export."""
     extract = tables.erp_extract(spark, tables_dir)
-    groups = store.write(erp.erp_groups(extract), "_erp_groups")
+    groups = store.write(erp.erp_groups(extract), "erp_groups")
     store.write(groups.where(F.col("plt_qty").isNull())
                 .select(*erp.ERP_KEYS, "lines", "bad_lines", "readable_pallets"),
                 "poisoned_erp_groups")
@@ -283,7 +283,7 @@ def reconcile_all(spark: SparkSession, tables_dir: str, store: Store,
     failure completes the same set.  Outputs that do not depend on each
     other are built as concurrent Spark jobs, wave by wave: a comparison
     starts only after both of its cleaned feeds are written.  The manifest
-    ``runs/<run_date>/_manifest`` -- run date, fingerprint, outputs and row
+    ``runs/<run_date>/manifest`` -- run date, fingerprint, outputs and row
     counts -- is written last and is what readers follow."""
     run = f"runs/{run_date.isoformat()}"
     fp = input_fingerprint(spark, tables_dir)
@@ -330,5 +330,5 @@ def reconcile_all(spark: SparkSession, tables_dir: str, store: Store,
     manifest = spark.createDataFrame(
         [(name, counts[name], run_date, fp, run_store.path(name)) for name, _ in RUN_STEPS],
         "output string, rows bigint, run_date date, fingerprint string, path string")
-    store.write(manifest, f"{run}/_manifest")
-    return store.read(f"{run}/_manifest").select("output", "rows")
+    store.write(manifest, f"{run}/manifest")
+    return store.read(f"{run}/manifest").select("output", "rows")

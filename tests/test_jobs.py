@@ -54,7 +54,7 @@ def test_reconcile_all_is_restartable(spark, store_root):
     again = counts(jobs.reconcile_all(spark, folder, store, RUN))
     assert again == first
     assert {p: os.path.getmtime(p) for p in marks} == marks
-    manifest = store.read(f"runs/{RUN.isoformat()}/_manifest").collect()
+    manifest = store.read(f"runs/{RUN.isoformat()}/manifest").collect()
     assert {r["run_date"] for r in manifest} == {RUN}
     assert all(spark.read.parquet(r["path"]).count() == r["rows"] for r in manifest)
 
@@ -80,12 +80,12 @@ def test_reconcile_all_changed_inputs_never_mix(spark, store_root):
     folder = write_tables(spark)
     store = Store.for_tables(spark, folder)
     jobs.reconcile_all(spark, folder, store, RUN)
-    first = store.read(f"runs/{RUN.isoformat()}/_manifest").collect()
+    first = store.read(f"runs/{RUN.isoformat()}/manifest").collect()
     # New input files for the same run date.
     legacy_table(spark, [("9", "55555", "C-1", 4.0, "3/1/2024")], extract_id=7).write.mode(
         "append").parquet(tables.table_path(folder, "legacy_extract"))
     jobs.reconcile_all(spark, folder, store, RUN)
-    second = store.read(f"runs/{RUN.isoformat()}/_manifest").collect()
+    second = store.read(f"runs/{RUN.isoformat()}/manifest").collect()
     assert {r["fingerprint"] for r in first} != {r["fingerprint"] for r in second}
     old_paths = {r["path"] for r in first}
     assert all(spark.read.parquet(p).count() >= 0 for p in old_paths)
