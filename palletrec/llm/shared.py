@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,3 +107,21 @@ def broadcast_if_at_most(df: DataFrame, rows: int) -> DataFrame:
     Beyond the bound the join shuffles both sides instead.
     """
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> list[tuple]:
+    """At most ``per_class`` texts of each label: a list of (text, label).
+
+    ``labels`` has doc_id and ``label``. The pick follows the ids' hashes, so it is the same on
+    every run; only ids and labels are sorted for it, and only the picked texts are read.
+    """
+    labels = labels.select("doc_id", label).dropna()
+    classes = sorted(r[0] for r in labels.select(label).distinct().collect())
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    picks = [labels.filter(F.col(label) == c).orderBy(*order).limit(per_class) for c in classes]
+    if not picks:
+        return []
+    picked = F.broadcast(reduce(DataFrame.union, picks).dropDuplicates(["doc_id"]))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(picked, "doc_id")
+    rows = texts.select("doc_id", "text", label).limit(per_class * len(classes)).collect()
+    return [(r[1], r[2]) for r in sorted(rows)]
