@@ -30,18 +30,17 @@ ALPHA, BETA, L1, L2 = 0.5, 1.0, 1e-4, 1e-4
 
 def n_grams(text: str) -> Iterator[np.ndarray]:
     """Buckets of the text's n-grams, in chunks; runs of other signs count as one blank."""
-    text = "".join(c if c.isalpha() else " " for c in text.lower()) if len(text) < 64 else text
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), "<u4")
-    points = np.where(points < 0x41, 32, points).astype(np.uint64)
-    points = points[np.append(True, (points[1:] != 32) | (points[:-1] != 32))]
+    points = np.maximum(points, 0x40)
+    points = points[np.append(True, (points[1:] != 0x40) | (points[:-1] != 0x40))]
     for start in range(0, len(points), CHUNK):
         part = points[start : start + CHUNK + 2]
         grams = part[:CHUNK].copy()
         for n in range(3):
             if n:
-                grams = grams[: len(part) - n] * np.uint64(0x1000193) + part[n : n + len(grams)]
-            mixed = (grams + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
-            yield (mixed >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+                grams = grams[: len(part) - n] * np.uint32(0x1000193) + part[n : n + len(grams)]
+            mixed = (grams + np.uint32(n)) * np.uint32(0x9E3779B1)
+            yield (mixed >> np.uint32(32 - HASH_BITS)).astype(np.int64)
 
 
 def frequencies(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -59,13 +58,14 @@ class Model:
     """Languages, TF-IDF weights per bucket and language, and a temperature."""
 
     def __init__(self, languages: list[str], weights: np.ndarray, temperature: float):
-        self.languages, self.weights = languages, weights.astype(np.float32)
+        self.languages = languages
+        self.weights = np.ascontiguousarray(weights.T, np.float32)
         self.temperature = temperature
 
     def logits(self, text: str) -> np.ndarray:
         total, count = np.zeros(len(self.languages)), 0
         for buckets in n_grams(text):
-            total += self.weights[buckets].sum(0, dtype=np.float64)
+            total += [w.take(buckets).sum() for w in self.weights]
             count += len(buckets)
         return total / max(1, count)
 
@@ -112,9 +112,12 @@ def train(examples: list[tuple[str, str]], passes: int = 4) -> Model:
         own = np.array([languages.index(y) for _, y in aside])
 
         def loss(temperature: float) -> float:
-            return -np.log(softmax(logits / temperature)[np.arange(len(own)), own] + 1e-12).mean()
+            chances = np.log(softmax(logits / temperature) + 1e-30)
+            doubt = 1 / (1 + len(own))  # as if one text more had any language
+            right = chances[np.arange(len(own)), own].mean()
+            return -((1 - doubt) * right + doubt * chances.mean())
 
-        model.temperature = min(np.geomspace(0.05, 20, 60), key=loss)
+        model.temperature = min(np.geomspace(0.02, 20, 60), key=loss)
     return model
 
 
