@@ -13,8 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palletrec.llm import bpe_transducer, decontamination, sharding
+from palletrec.llm import (
+    binary_search,
+    bpe_transducer,
+    decontamination,
+    language_id,
+    near_copies,
+    personal_data,
+    sharding,
+    toxicity,
+)
 from palletrec.llm import token_counts as counts
+from palletrec.llm.shared import in_training_folds
 
 #: A context window that a document should fit into.
 TOKEN_LIMIT = 1024
@@ -29,6 +39,64 @@ def tokenizer_file(name: str) -> str:
 
 
 
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts of each certain kind, and all spans."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, ["doc_id"])
+
+    def written(spans: F.Column) -> F.Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> F.Column:
+        same = F.filter("certain", lambda s: s["kind"] == kind)
+        return F.size(same).cast("long").alias(f"n_{kind}")
+
+    place = F.array(*map(F.lit, personal_data.KINDS))
+    spans = F.array_sort(
+        F.transform(
+            F.concat("certain", "selected"),
+            lambda s: F.struct(s["start"], F.array_position(place, s["kind"]), s["end"], s["kind"]),
+        )
+    )
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(written(F.col("certain")), 256).alias("base_sha256"),
+        written(spans).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, and whether it was kept from training."""
+    docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    out = toxicity.score_toxicity(docs.select("doc_id", "text"), labels, ["doc_id"])
+    return out.select(
+        "doc_id",
+        (~in_training_folds(F.col("doc_id"))).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest sign codes, among all embeddings, of every fiftieth id."""
+    return binary_search.nearest_vectors(table(spark, sf_dir, "embeddings"), every=50, k=10)
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, and whether it was kept from training."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    held_out = (~in_training_folds(F.col("doc_id"))).alias("held_out")
+    out = language_id.identify_language(docs, ["doc_id"])
+    return out.select("doc_id", held_out, "lang_pred", "score")
+
+
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of four words."""
+    return near_copies.link_near_copies(table(spark, sf_dir, "documents"), n=4, percent=85)
+
+
 def decontamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of every document that stand in the benchmark, and the items they come from."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
