@@ -105,7 +105,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     def spread(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias(own)
-        met = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).cast("long").alias(other)
+        met = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1))).alias(other)
         return df.select("vec_id", "code", block, met)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ def slices(
     batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cuts a batch so that each piece holds at most ``limit`` bytes of text, or one row."""
-    lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_pylist()
+    lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
     start, held = 0, 0
     for row, length in enumerate(lengths):
         if row > start and held + length > limit:

@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,7 +109,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id") ->
             names=first.names,
         )
         n = part.num_rows
-        lengths = pa.compute.fill_null(pa.compute.binary_length(part.column("text")), 0)
+        lengths = pc.fill_null(pc.binary_length(part.column("text")), 0)
         rows = np.arange(row, row + n)
         yield pa.RecordBatch.from_arrays(
             [
@@ -122,8 +123,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id") ->
         pieces: dict[str, int] = {}
         held, pairs = [], 0
         for batch in batches:
-            words = batch.filter(pa.compute.is_valid(batch.column("postings")))
-            docs_part = batch.filter(pa.compute.is_null(batch.column("postings")))
+            words = batch.filter(pc.is_valid(batch.column("postings")))
+            docs_part = batch.filter(pc.is_null(batch.column("postings")))
             if docs_part.num_rows:
                 yield docs_part.select(second.names)
             if not words.num_rows:
@@ -132,7 +133,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id") ->
             new = list({w for w in texts if w not in pieces})
             pieces.update(zip(new, _pieces(tokenizer, new), strict=True))
             postings = words.column("postings")
-            lengths = np.array(pa.compute.binary_length(postings)) // 8
+            lengths = np.array(pc.binary_length(postings)) // 8
             both = np.frombuffer(b"".join(postings.to_pylist()), "<u4").reshape(-1, 2)
             rows = np.repeat(np.array(words.column("row")), lengths) + both[:, 0]
             weights = np.repeat(np.array([pieces[w] for w in texts]), lengths) * both[:, 1]
