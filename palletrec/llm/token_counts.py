@@ -65,104 +65,104 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id") ->
 
     One task turns a block of documents into rows (pre-token, postings), with postings of
     document number and frequency. The rows meet by pre-token, where pieces are
-    counted; the weighted frequencies are summed by document. Numbers of documents follow
+    counted; the weighted frequencies are summed by document, a block at a time. Blocks follow
     the input's partitions, which must come out alike when a task is repeated, as
     those of files and stored tables do.
     """
     id_type = docs.schema[id_column].dataType
-    first = T.StructType([
-        T.StructField("word", T.StringType()), T.StructField("row", T.LongType()),
-        T.StructField("postings", T.BinaryType()), T.StructField("id", id_type),
+    block_and_sums = [T.StructField("block", T.LongType()), T.StructField("sums", T.BinaryType())]
+    document = [
+        T.StructField("place", T.IntegerType()), T.StructField("id", id_type),
         T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType()),
-    ])
-    second = T.StructType([first[c] for c in ("row", "id", "n_bytes", "n_tokens")])
+    ]
+    first = T.StructType([T.StructField("word", T.StringType()), *block_and_sums, *document])
+    second = T.StructType([*block_and_sums, *document])
+    result = T.StructType([T.StructField(id_column, id_type), *document[2:]])
+
+    def rows(schema: T.StructType, n: int, **columns: pa.Array) -> pa.RecordBatch:
+        """A batch of ``n`` rows; columns that aren't given are null."""
+        nulls = {f.name: pa.nulls(n, pa_type(f.dataType)) for f in schema if f.name not in columns}
+        return pa.RecordBatch.from_pydict({c: (columns | nulls)[c] for c in schema.names})
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = _vocabulary(tokenizer)
-        row = TaskContext.get().partitionId() << 40
+        block = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices(batch, limit=BLOCK_BYTES):
-                yield from block(part, row, common)
-                row += part.num_rows
+                yield from frequencies_of(part, block, common)
+                block += part.num_rows
 
-    def block(part: pa.RecordBatch, row: int, common: dict[str, int]) -> Iterator[pa.RecordBatch]:
+    def frequencies_of(
+        part: pa.RecordBatch, block: int, common: dict[str, int]
+    ) -> Iterator[pa.RecordBatch]:
         codes: dict[str, int] = {}
         known = np.zeros(part.num_rows, np.int64)
         keys = [np.zeros(0, np.int64)]
-        for at, text in enumerate(part.column("text")):
+        for place, text in enumerate(part.column("text")):
             words = WORDS.findall(text.as_py() or "")
             pieces = [common.get(w) for w in words]
-            known[at] = sum(filter(None, pieces))
+            known[place] = sum(filter(None, pieces))
             rare = [codes.setdefault(w, len(codes)) for w, n in zip(words, pieces) if n is None]
-            keys.append(np.array(rare, np.int64) << 32 | at)
+            keys.append(np.array(rare, np.int64) << 32 | place)
         pairs, counts = np.unique(np.concatenate(keys), return_counts=True)
         postings = np.stack([pairs & 0xFFFFFFFF, counts], 1).astype("<u4")
         ends = np.cumsum(np.bincount(pairs >> 32, minlength=len(codes))) * 8
-        offsets = pa.py_buffer(np.concatenate([[0], ends]).astype("<i4"))
-        n, null = len(codes), lambda k, of: pa.nulls(k, pa_type(first[of].dataType))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(list(codes), pa.string()), pa.array(np.full(n, row)),
-                pa.BinaryArray.from_buffers(pa.binary(), n, [None, offsets, pa.py_buffer(postings)]),
-                null(n, "id"), null(n, "n_bytes"), null(n, "n_tokens"),
-            ],
-            names=first.names,
-        )
-        n = part.num_rows
-        lengths = pc.fill_null(pc.binary_length(part.column("text")), 0)
-        rows = np.arange(row, row + n)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(rows.astype(str), pa.string()), pa.array(rows), null(n, "postings"),
-                part.column(id_column), lengths.cast(pa.int64()), pa.array(known),
-            ],
-            names=first.names,
+        buffers = [None, pa.py_buffer(np.append(0, ends).astype("<i4")), pa.py_buffer(postings)]
+        n, size = len(codes), part.num_rows
+        postings = pa.BinaryArray.from_buffers(pa.binary(), n, buffers)
+        yield rows(first, n, word=pa.array(list(codes), pa.string()), block=same(n, block), sums=postings)
+        yield rows(
+            first, size, word=pa.array([f"{block} {i}" for i in range(size)], pa.string()),
+            block=same(size, block), place=pa.array(np.arange(size, dtype=np.int32)),
+            id=part.column(id_column), n_tokens=pa.array(known),
+            n_bytes=pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64()),
         )
 
+    def same(n: int, value: int) -> pa.Array:
+        return pa.array(np.full(n, value, np.int64))
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces: dict[str, int] = {}
         held, pairs = [], 0
         for batch in batches:
-            words = batch.filter(pc.is_valid(batch.column("postings")))
-            docs_part = batch.filter(pc.is_null(batch.column("postings")))
-            if docs_part.num_rows:
-                yield docs_part.select(second.names)
-            if not words.num_rows:
-                continue
-            texts = words.column("word").to_pylist()
+            yield batch.filter(pc.is_valid(batch.column("place"))).select(second.names)
+            words = batch.filter(pc.is_null(batch.column("place")))
+            texts, postings = words.column("word").to_pylist(), words.column("sums")
             new = list({w for w in texts if w not in pieces})
             pieces.update(zip(new, _pieces(tokenizer, new), strict=True))
-            postings = words.column("postings")
             lengths = np.array(pc.binary_length(postings)) // 8
-            both = np.frombuffer(b"".join(postings.to_pylist()), "<u4").reshape(-1, 2)
-            rows = np.repeat(np.array(words.column("row")), lengths) + both[:, 0]
-            weights = np.repeat(np.array([pieces[w] for w in texts]), lengths) * both[:, 1]
-            held.append((rows, weights))
-            pairs += len(rows)
+            places, counts = np.frombuffer(b"".join(postings.to_pylist()), "<u4").reshape(-1, 2).T
+            weights = np.repeat(np.array([pieces[w] for w in texts], np.int64), lengths) * counts
+            held.append((np.repeat(np.array(words.column("block")), lengths), places, weights))
+            pairs += len(places)
             if pairs >= PAIRS_AT_ONCE:
                 yield sums(held)
                 held, pairs = [], 0
-        if held:
+        if pairs:
             yield sums(held)
 
-    def sums(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        rows, places = np.unique(np.concatenate([r for r, _ in held]), return_inverse=True)
-        tokens = np.bincount(places, np.concatenate([w for _, w in held])).astype(np.int64)
-        nulls = [pa.nulls(len(rows), pa_type(second[c].dataType)) for c in ("id", "n_bytes")]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(rows), *nulls, pa.array(tokens)], names=second.names
-        )
-
-    return (
-        docs.select(id_column, "text")
-        .mapInArrow(frequencies, first)
-        .hint("rebalance", "word")
-        .mapInArrow(weigh, second)
-        .groupBy("row")
-        .agg(
-            F.max("id").alias(id_column),
-            F.max("n_bytes").alias("n_bytes"),
-            F.sum("n_tokens").alias("n_tokens"),
-        )
-        .drop("row")
-    )
+    def sums(held: list[tuple]) -> pa.RecordBatch:
+        """One row for each block, with the tokens found for its documents."""
+        blocks, places, weights = map(np.concatenate, zip(*held, strict=True))
+        documents, at = np.unique(blocks + places, return_inverse=True)
+        tokens = np.bincount(at, weights)
+        blocks = np.unique(blocks)
+        starts = np.searchsorted(documents, blocks)
+        places = documents - np.repeat(blocks, np.diff(starts, append=len(documents)))
+        both = np.stack([places, tokens], 1).astype("<u4")
+        parts = [part.tobytes() for part in np.split(both, starts[1:])]
+        return rows(second, len(blocks), block=pa.array(blocks), sums=pa.array(parts, pa.binary()))
+
+    def total(table: pa.Table) -> pa.Table:
+        """Adds up what all tasks found for the documents of one block."""
+        found = table.filter(pc.is_valid(table["sums"]))["sums"].to_pylist()
+        documents = table.filter(pc.is_valid(table["place"])).sort_by("place")
+        places, tokens = np.frombuffer(b"".join(found), "<u4").reshape(-1, 2).T
+        tokens = np.bincount(places, tokens, documents.num_rows).astype(np.int64)
+        tokens = pc.add(documents["n_tokens"], pa.array(tokens))
+        columns = [documents["id"], documents["n_bytes"], tokens]
+        return pa.table(columns, names=result.names)
+
+    counted = docs.select(F.col(id_column), "text").mapInArrow(frequencies, first)
+    weighed = counted.hint("rebalance", "word").mapInArrow(weigh, second)
+    return weighed.groupBy("block").applyInArrow(total, result)
