@@ -28,6 +28,8 @@ COUNTER_BITS = 18
 PIVOTS = 32
 #: Sets of a cluster in one prefix tree, and sets that one task compares with a tree.
 TREE_SETS, CHUNK_SETS = 256, 2048
+#: Sets that share an n-gram and are paired with each other.
+BUCKET_SETS = 64
 #: Rows that are broadcast at most; more are shuffled.
 BROADCAST_ROWS = 1_000_000
 
@@ -182,12 +184,11 @@ def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     all_sets = stored(annotate(docs, [size, set_id, keys], lambda: sets, ["doc_id"]), "sets")
     linkable = all_sets.filter("n_shingles > 0 and doc_id is not null")
 
-    # sets that share a rare n-gram, each linked to the first one that has it
-    tokens = linkable.select("set_id", F.explode("keys").alias("key"))
-    first = tokens.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-    first = stored(first.filter("a < b").select("key", "a"), "shared-keys")
-    pairs = tokens.join(broadcast_if_at_most(first, BROADCAST_ROWS), "key").filter("a < set_id")
-    clusters = components(pairs.select("a", "set_id")).toDF("set_id", "cluster")
+    unique = linkable.groupBy("set_id").agg(
+        F.first("n_shingles").alias("size"), F.first("keys").alias("keys")
+    )
+    clusters = components(likely_links(stored(unique, "unique-sets"), percent))
+    clusters = clusters.toDF("set_id", "cluster")
 
     # their n-grams, read again from one document of each set
     chosen = linkable.join(clusters, "set_id").groupBy("set_id", "cluster")
@@ -209,6 +210,38 @@ def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     )
 
 
+def likely_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all sets that may be alike, from their rarest n-grams.
+
+    ``sets`` has set_id, size and keys. A pair is left out if the keys it shares, with all
+    its other n-grams, cannot make it alike. Sets that share a key with more than BUCKET_SETS
+    others are linked to the first of them instead of to each other.
+    """
+    beyond = (F.col("size") - F.size("keys")).alias("beyond")
+    tokens = sets.select("set_id", "size", beyond, F.explode("keys").alias("key"))
+    shared = tokens.groupBy("key").agg(F.count("*").alias("sets"), F.min("set_id").alias("first"))
+    shared = stored(shared.filter("sets > 1"), "shared-keys")
+    tokens = tokens.join(broadcast_if_at_most(shared, BROADCAST_ROWS), "key")
+    tokens = stored(tokens, "shared-tokens")
+    crowded = tokens.filter(F.col("sets") > BUCKET_SETS)
+    hidden = crowded.groupBy("set_id").agg(F.count("*").alias("hidden"))
+    few = tokens.filter(F.col("sets") <= BUCKET_SETS).join(hidden, "set_id", "left")
+    few = few.select("key", "set_id", "size", "beyond", F.coalesce("hidden", F.lit(0)).alias("hidden"))
+    few = stored(few, "small-buckets")
+    a, b = few.alias("a"), few.alias("b")
+    near = (F.col("a.set_id") < F.col("b.set_id")) & (
+        100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
+    )
+    most = F.least("a.hidden", "b.hidden") + F.greatest("a.beyond", "b.beyond")
+    needed = percent * (F.col("a.size") + F.col("b.size"))
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & near)
+    pairs = pairs.groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).agg(
+        F.count("*").alias("keys"), F.first(most).alias("most"), F.first(needed).alias("needed")
+    )
+    pairs = pairs.filter((100 + percent) * (F.col("keys") + F.col("most")) >= F.col("needed"))
+    return pairs.select("a", "b").union(crowded.filter("first < set_id").select("first", "set_id"))
+
+
 def compare_clusters(members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all sets of a cluster (set_id, cluster, grams) that are alike.
 
