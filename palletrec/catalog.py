@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palletrec.operators import audits, compare, display, erp, filters, legacy, pool
+from palletrec.operators import audits, compare, display, erp, filters, legacy, pool, weekly
 from palletrec.plans import jobs, landing
 from palletrec.plans.store import Store
 from palletrec.session import tune
@@ -238,6 +238,17 @@ def pool_vs_legacy_by_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _by_legacy(spark, tables_dir)
 
 
+def pool_vs_legacy_known_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy-based reconciliation in which keys with missing parts match nothing."""
+    return compare.pool_vs_legacy_by_legacy(
+        _clean_legacy(spark, tables_dir), _wide(spark, tables_dir), match_missing=False)
+
+
+def weekly_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy shipments and invoice lines compared by the week they moved."""
+    return weekly.weekly_reconciliation(_legacy(spark, tables_dir), _movements(spark, tables_dir))
+
+
 def pool_narrow_vs_legacy_by_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy-based reconciliation against the narrow pool feed."""
     narrow = pool.clean_pool_narrow(_movements(spark, tables_dir))
@@ -345,7 +356,8 @@ def match_rate_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def largest_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy-based reconciliation rows with the largest differences."""
-    return audits.largest_differences(_by_legacy(spark, tables_dir))
+    report = _store(spark, tables_dir).write(_by_legacy(spark, tables_dir), "reports/legacy_rows")
+    return audits.largest_differences(report)
 
 
 def approx_distinct_bills(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,13 +152,20 @@ def approx_difference_quantiles(report: DataFrame) -> DataFrame:
 
 
 def repeated_movements(movements: DataFrame) -> DataFrame:
-    """Movement ids landed in two or more rows."""
-    out = movements.groupBy("umi").agg(
-        F.count(F.lit(1)).alias("copies"),
+    """Movement ids landed in two or more rows.
+
+    Rows are counted first; distinct values are then counted among the few ids
+    that repeat."""
+    copies = movements.groupBy("umi").agg(F.count(F.lit(1)).alias("copies"))
+    copies = copies.where(F.col("copies") >= 2)
+    again = copies.withColumnRenamed("umi", "_umi")
+    rows = movements.select("umi", "landed_at", "source_file").join(
+        again, F.col("umi").eqNullSafe(F.col("_umi")))
+    return rows.groupBy("umi").agg(
+        F.first("copies").alias("copies"),
         F.countDistinct("landed_at").alias("landings"),
         F.countDistinct("source_file").alias("files"),
     )
-    return out.where(F.col("copies") >= 2)
 
 
 # Days after the movement by which a line is normally notified; later lines

@@ -57,15 +57,32 @@ def pool_vs_legacy_by_pool(wide: DataFrame, legacy: DataFrame) -> DataFrame:
     return out.where(F.col("ship_location_legacy").isNotNull()).select(*LEGACY_REPORT_BY_POOL)
 
 
-def pool_vs_legacy_by_legacy(legacy: DataFrame, pool: DataFrame) -> DataFrame:
+def complete_key(location: str, bill: str) -> F.Column:
+    """The bill key if neither its location nor its bill is missing, else NULL.
+
+    A missing bill adds the two letters 'NA' to the location, a present one at
+    least five characters."""
+    return F.when(F.length(bill) > F.length(location) + 2, F.col(bill))
+
+
+def pool_vs_legacy_by_legacy(legacy: DataFrame, pool: DataFrame,
+                             match_missing: bool = True) -> DataFrame:
     """Every legacy row with its pool partners on the bill key; legacy rows
     the pool lacks appear once with NULL pool columns.
 
-    ``pool`` is the wide feed, or the narrow one for the fan-out-free view."""
+    ``pool`` is the wide feed, or the narrow one for the fan-out-free view.
+    Keys with missing parts match each other, all to all; with ``match_missing``
+    off (wide feed only) they match nothing."""
     l_ = suffixed(legacy, "_legacy")
     p = suffixed(pool, "_pool")
-    out = _reconcile(l_, p, "bill_of_lading_legacy", "bill_of_lading_pool",
-                     "plt_qty_pool", "plt_qty_legacy", null_safe=False)
+    keys = ["bill_of_lading_legacy", "bill_of_lading_pool"]
+    base, other = l_, p
+    if not match_missing:
+        base = l_.withColumn("_key_legacy", complete_key("ship_location_legacy", keys[0]))
+        other = p.withColumn("_key_pool", complete_key("ship_location_pool", keys[1]))
+        other = other.where(F.col("_key_pool").isNotNull())
+        keys = ["_key_legacy", "_key_pool"]
+    out = _reconcile(base, other, *keys, "plt_qty_pool", "plt_qty_legacy", null_safe=False)
     return out.select(*l_.columns, *p.columns, "qty_difference", "match")
 
 

@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 ALL = "All"
 
 
-def filter_locations(df: DataFrame, locations: Iterable, column: str = "ship_location") -> DataFrame:
+def choice_list(choices: Iterable | str) -> list:
+    """Choices as a list; a single word, such as 'All', is one choice."""
+    return [choices] if isinstance(choices, str) else list(choices)
+
+
+def filter_locations(df: DataFrame, locations: Iterable | str,
+                     column: str = "ship_location") -> DataFrame:
     """Rows whose location is one of ``locations``; 'All' keeps every row.
     NULL never matches."""
-    chosen = list(locations)
+    chosen = choice_list(locations)
     if ALL in chosen:
         return df
     return df.where(F.col(column).isin(chosen))

@@ -5,8 +5,7 @@ missing, so joins use null-safe equality (``<=>``); Spark still plans them as
 equi-joins (hash or sort-merge), never as a nested loop.
 
 A side is broadcast only after its size has been measured: ``broadcast_if_small``
-counts the rows (at most ``max_rows + 1`` are needed to decide) and falls back
-to a shuffle join when the side is larger.  Skewed keys on the streamed side
+counts the rows and falls back to a shuffle join when the side is larger.  Skewed keys on the streamed side
 of a shuffle join are split by adaptive execution (``skewJoin``), which
 ``palletrec.session.tune`` switches on.
 """
@@ -31,7 +30,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
     Call it on a side that is already stored (a cheap count), not on a long
     lazy plan that the count would compute twice."""
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     if n <= max_rows:
         log.info("broadcasting a lookup side of %d rows", n)
         return F.broadcast(df)
@@ -47,8 +46,6 @@ def suffixed(df: DataFrame, suffix: str) -> DataFrame:
 # A key with at least this many rows on the partner side of a left join is
 # split: its partner rows are spread over salts of about this many rows each.
 HOT_KEY_ROWS = 100_000
-# Upper bound on the salts of one key.
-MAX_SALTS = 1024
 HOT_KEY_ROWS_SETTING = "spark.palletrec.hotKeyRows"
 
 
@@ -57,19 +54,18 @@ def _equal(a, b, null_safe: bool):
 
 
 def left_join_split_hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                             null_safe: bool, hot_rows: int | None = None,
-                             max_salts: int = MAX_SALTS) -> DataFrame:
+                             null_safe: bool, hot_rows: int | None = None) -> DataFrame:
     """``left`` left-joined to ``right`` on ``left_key`` = ``right_key``, with
     keys that are hot on the right split over several tasks.
 
     Adaptive execution already splits keys that are hot on the left (the
     streamed side); a key holding a large share of the *right* side would
     still land in one task.  Such keys (at least ``hot_rows`` right rows) are
-    found with one map-side-combined count; there are at most
-    rows(right) / hot_rows of them, which bounds the broadcast list.  For a
+    found with one map-side-combined count; adaptive execution broadcasts
+    their list if its measured size allows.  For a
     hot key with n right rows, the right rows get a salt from a hash of the
     row (deterministic, so a recomputed task gives the same rows) in
-    [0, s) with s = min(max_salts, ceil(n / hot_rows)), and each left row is
+    [0, s) with s = ceil(n / hot_rows), and each left row is
     repeated once per salt.  Repetition never exceeds the key's output
     (s <= n).  Every left row of a hot key has partners, so repeated left rows
     that meet no partner under their salt are dropped, which keeps the result
@@ -79,9 +75,8 @@ def left_join_split_hot_keys(left: DataFrame, right: DataFrame, left_key: str, r
         hot_rows = int(left.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     counts = right.groupBy(F.col(right_key).alias("_hot_key")).agg(
         F.count(F.lit(1)).alias("_hot_rows"))
-    salts = F.least(F.ceil(F.col("_hot_rows") / F.lit(hot_rows)), F.lit(max_salts)).cast("int")
-    hot = F.broadcast(counts.where(F.col("_hot_rows") >= hot_rows)
-                      .select("_hot_key", salts.alias("_salts")))
+    salts = F.ceil(F.col("_hot_rows") / F.lit(hot_rows)).cast("int")
+    hot = counts.where(F.col("_hot_rows") >= hot_rows).select("_hot_key", salts.alias("_salts"))
 
     lh = left.join(hot, _equal(left[left_key], hot["_hot_key"], null_safe), "left").drop("_hot_key")
     lh = lh.withColumn("_lsalt", F.explode(

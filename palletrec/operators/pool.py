@@ -13,10 +13,9 @@ strictly; the *narrow* table sums without the fan-out.
 Scale notes.  The wide table is computed by summing lines per
 (PO, bill, location, sender, receiver) first and fanning out the group totals,
 not the lines: the strict sum of k copies of a group is k times its total and
-a spoiled group stays spoiled, so the result is identical while the join sees
-one row per group instead of one per line.  The second grouping adds only the
-receipt location to keys already hash-partitioned, so Spark reuses the first
-shuffle's partitioning and does not shuffle again.
+a spoiled group stays spoiled.  The map is counted per receiver and receipt
+location before the join, so the join gives one row per row of the feed and
+nothing has to be grouped after it.
 """
 
 from __future__ import annotations
@@ -69,10 +68,10 @@ def receipt_map(movements: DataFrame) -> DataFrame:
     return pairs.withColumn("receipt_location", plain_number("location_text"))
 
 
-def _attach(left: DataFrame, rmap: DataFrame) -> DataFrame:
+def _attach(left: DataFrame, rmap: DataFrame, *more: str) -> DataFrame:
     """Left join on receiver name, NULL matching NULL; unmatched rows get a
     NULL receipt location."""
-    m = rmap.select(F.col("receiver_name").alias("_map_receiver"), "receipt_location")
+    m = rmap.select(F.col("receiver_name").alias("_map_receiver"), "receipt_location", *more)
     joined = left.join(m, left["receiver_name"].eqNullSafe(m["_map_receiver"]), "left")
     return joined.drop("_map_receiver")
 
@@ -103,9 +102,10 @@ def _wide_groups(movements: DataFrame, rmap: DataFrame | None) -> DataFrame:
     per_group = _line_groups(movements)
     if rmap is None:
         rmap = map_from_groups(per_group)
-    fanned = _attach(per_group, rmap)
-    return fanned.groupBy(*_GROUP_KEYS, "receipt_location").agg(
-        strict_sum("plt_qty").alias("plt_qty"))
+    copies = rmap.groupBy("receiver_name", "receipt_location").agg(
+        F.count(F.lit(1)).alias("copies"))
+    fanned = _attach(per_group, copies, "copies")
+    return fanned.withColumn("plt_qty", F.col("plt_qty") * F.coalesce("copies", F.lit(1)))
 
 
 def clean_pool_wide(movements: DataFrame, rmap: DataFrame | None = None) -> DataFrame:

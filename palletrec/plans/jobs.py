@@ -14,7 +14,6 @@ replaying the chain from the raw tables.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import logging
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from palletrec.operators import compare, erp, filters, legacy, pool
 from palletrec.operators.joins import broadcast_if_small
-from palletrec.plans.store import FeedMissing, Store
+from palletrec.plans.store import FeedMissing, Store, input_version
 from palletrec.sources import tables
 from palletrec.sources.csv_export import write_csv
 
@@ -111,17 +110,17 @@ def _feed(store: Store, name: str) -> DataFrame:
 
 
 def legacy_report(spark: SparkSession, tables_dir: str, store: Store, start: dt.date,
-                  end: dt.date, locations: Iterable[str], run_date: dt.date | None = None
+                  end: dt.date, locations: Iterable[str] | str, run_date: dt.date | None = None
                   ) -> DataFrame:
     stored = legacy_job(spark, tables_dir, store, run_date)
     ranged = filters.filter_date_range(stored, start, end)
     return filters.filter_locations(ranged, locations)
 
 
-def erp_report(spark: SparkSession, tables_dir: str, store: Store, locations: Iterable,
+def erp_report(spark: SparkSession, tables_dir: str, store: Store, locations: Iterable | str,
                label: str, run_date: dt.date | None = None) -> DataFrame:
     stored = erp_job(spark, tables_dir, store, run_date)
-    chosen = list(locations)
+    chosen = filters.choice_list(locations)
     if filters.ALL not in chosen:
         stored = stored.where(F.col("ship_location").isin([float(x) for x in chosen]))
     return filters.filter_ship_receipt(stored, label)
@@ -161,45 +160,40 @@ REPORT_EXPORTS = {
 }
 
 
-def export_report(store: Store, report: str, choice: str, run_date: dt.date) -> int:
-    """Export one report filtered by its Match choice only; rows written."""
-    rows = filters.filter_match(REPORTS[report](store), choice)
-    path = export_path(store, REPORT_EXPORTS[report], run_date)
-    write_csv(rows, path)
-    return store.spark.read.option("header", True).csv(path).count()
+def report_job(store: Store, report: str, choice: str = filters.ALL,
+               run_date: dt.date | None = None) -> DataFrame:
+    """Build one report, store it and return it; with a run date also export
+    it, filtered by its Match choice only."""
+    rows = store.write(REPORTS[report](store), f"reports/{report}")
+    if run_date is not None:
+        write_csv(filters.filter_match(rows, choice),
+                  export_path(store, REPORT_EXPORTS[report], run_date))
+    return rows
 
 
 def pool_legacy_report_by_pool(store: Store, choice: str,
                                run_date: dt.date | None = None) -> DataFrame:
-    rows = filters.filter_match(by_pool_legacy(store), choice)
-    if run_date is not None:
-        write_csv(rows, export_path(store, REPORT_EXPORTS["pool_vs_legacy_by_pool"], run_date))
-    return rows
+    return filters.filter_match(
+        report_job(store, "pool_vs_legacy_by_pool", choice, run_date), choice)
 
 
 def pool_legacy_report_by_legacy(store: Store, start: dt.date, end: dt.date, choice: str,
                                  run_date: dt.date | None = None) -> DataFrame:
-    report = by_legacy(store)
-    if run_date is not None:
-        export_report(store, "pool_vs_legacy_by_legacy", choice, run_date)
+    report = report_job(store, "pool_vs_legacy_by_legacy", choice, run_date)
     ranged = filters.filter_date_range(report, start, end, "ship_date_legacy")
     return filters.filter_match(ranged, choice)
 
 
 def pool_erp_report_by_pool(store: Store, choice: str, label: str,
                             run_date: dt.date | None = None) -> DataFrame:
-    report = by_pool_erp(store)
-    if run_date is not None:
-        export_report(store, "pool_vs_erp_by_pool", choice, run_date)
+    report = report_job(store, "pool_vs_erp_by_pool", choice, run_date)
     return filters.filter_ship_receipt(filters.filter_match(report, choice), label,
                                        "ship_or_receipt_erp")
 
 
 def pool_erp_report_by_erp(store: Store, start: dt.date, end: dt.date, choice: str, label: str,
                            run_date: dt.date | None = None) -> DataFrame:
-    report = by_erp(store)
-    if run_date is not None:
-        export_report(store, "pool_vs_erp_by_erp", choice, run_date)
+    report = report_job(store, "pool_vs_erp_by_erp", choice, run_date)
     ranged = filters.filter_date_range(report, start, end, "actual_ship_date_erp")
     return filters.filter_ship_receipt(filters.filter_match(ranged, choice), label,
                                        "ship_or_receipt_erp")
@@ -210,13 +204,13 @@ def pool_erp_report_by_erp(store: Store, start: dt.date, end: dt.date, choice: s
 def export_cleaned_feeds(spark: SparkSession, tables_dir: str, store: Store,
                          run_date: dt.date) -> DataFrame:
     """Clean and export the three feeds; one row per feed with rows written."""
-    legacy_job(spark, tables_dir, store, run_date)
-    erp_job(spark, tables_dir, store, run_date)
-    pool_job(spark, tables_dir, store, run_date)
-    counts = []
-    for feed in ("legacy", "erp", "pool"):
-        path = export_path(store, EXPORT_NAMES[feed], run_date)
-        counts.append((feed, spark.read.option("header", True).csv(path).count()))
+    feeds = {
+        "legacy": legacy_job(spark, tables_dir, store),
+        "erp": erp_job(spark, tables_dir, store),
+        "pool": pool_wide_job(spark, tables_dir, store),
+    }
+    counts = [(feed, write_csv(rows, export_path(store, EXPORT_NAMES[feed], run_date)))
+              for feed, rows in feeds.items()]
     return spark.createDataFrame(counts, "feed string, rows bigint")
 
 
@@ -226,22 +220,22 @@ def export_reconciliations(spark: SparkSession, tables_dir: str, store: Store,
     """Export the four reports, each filtered by its Match choice only."""
     legacy_job(spark, tables_dir, store)
     erp_job(spark, tables_dir, store)
-    pool_job(spark, tables_dir, store)
+    pool_wide_job(spark, tables_dir, store)
     choices = choices or {}
-    counts = [(name, export_report(store, name, choices.get(name, filters.ALL), run_date))
-              for name in REPORTS]
+    counts = []
+    for name, build in REPORTS.items():
+        rows = filters.filter_match(build(store), choices.get(name, filters.ALL))
+        counts.append((name, write_csv(rows, export_path(store, REPORT_EXPORTS[name], run_date))))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
 # ---------------------------------------------------------------- full run
 
 def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    """A digest of the input files (from the source listing), so a resumed
-    run only reuses outputs built from the same inputs."""
-    files: list[str] = []
-    for name in ("legacy_extract", "erp_extract", "pool_movements"):
-        files.extend(sorted(tables.read_table(spark, tables_dir, name).inputFiles()))
-    return hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()
+    """A digest of the input files, so a resumed run only reuses outputs built
+    from the same inputs."""
+    names = ("legacy_extract", "erp_extract", "pool_movements")
+    return input_version(*(tables.read_table(spark, tables_dir, name) for name in names))
 
 
 # Outputs of one full run, in dependency order, with the outputs each reads.

@@ -8,17 +8,16 @@ files instead of recomputing the chain from the raw feeds.
 The root comes from, in order: the ``root`` argument, the session setting
 ``spark.palletrec.store``, or a ``palletrec`` folder under the session's
 ``spark.checkpoint.dir`` -- the shared folder a cluster names for durable
-intermediate data.  Only when neither is set does it fall back to the SQL
-warehouse folder.  Each input folder gets its own namespace, so runs over
-different inputs never overwrite each other, and the namespace also carries a
-digest of this library's code: stored state written by another version of the
-cleaning rules (landed lines, restart markers, stream progress) is never
-reused as if it were current.
+intermediate data.  A session on one machine may set neither and then uses its
+SQL warehouse folder; a cluster must set one.  Each input folder gets its own
+namespace, so runs over different inputs never overwrite each other.  The
+namespace also carries the format of the stored state (landed lines, restart
+markers, stream progress), which changes only when stored tables of an
+earlier release can no longer be read or continued.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import logging
 import os
@@ -30,6 +29,8 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+STATE_FORMAT = 1
+
 
 class FeedMissing(RuntimeError):
     """A job needs a stored table that has not been written yet."""
@@ -46,30 +47,32 @@ def default_root(spark: SparkSession) -> str:
     checkpoint = spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint:
         return _join(checkpoint, "palletrec")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.palletrec.store or spark.checkpoint.dir to a folder that "
+                         "the driver and all executors share")
     return _join(spark.conf.get("spark.sql.warehouse.dir"), "palletrec")
 
 
-@functools.lru_cache(maxsize=1)
-def code_version() -> str:
-    """A digest of the library's source files."""
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(package)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as handle:
-                    digest.update(name.encode("utf-8"))
-                    digest.update(handle.read())
-    return digest.hexdigest()[:8]
-
-
 def namespace_for(tables_dir: str) -> str:
-    """A stable folder name for the outputs derived from one input folder by
-    this version of the library."""
+    """A stable folder name for the outputs derived from one input folder."""
     full = os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir
     digest = hashlib.sha1(full.encode("utf-8")).hexdigest()[:10]
     base = os.path.basename(full.rstrip("/")) or "tables"
-    return f"{base}-{digest}-{code_version()}"
+    return f"{base}-{digest}-v{STATE_FORMAT}"
+
+
+def input_version(*inputs: DataFrame) -> str:
+    """A digest of the files behind some tables: name, size and time of change,
+    so that a file replaced under its old name counts as new input."""
+    digest = hashlib.sha1()
+    for df in inputs:
+        spark = df.sparkSession
+        jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+        for name in sorted(df.inputFiles()):
+            path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+            status = path.getFileSystem(conf).getFileStatus(path)
+            digest.update(f"{name} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
 
 
 class Store:

@@ -14,13 +14,13 @@ D = dt.date
 @pytest.fixture()
 def feeds(spark):
     lg = legacy_table(spark, [
-        ("60", "27978", "A-10", 5.0, "02/18/24"),
-        ("60", "27978", "A-10", None, "2024-02-18"),
+        ("60", "41234", "A-10", 5.0, "02/18/24"),
+        ("60", "41234", "A-10", None, "2024-02-18"),
         ("7", "123", "B-C-11", 3.0, "2/19/2024"),
         (None, "123", "12", None, "bad"),
     ])
     mv = pool_table(spark, [
-        ("Plant A", "Depot B", "5", "06027978", "PO1"),
+        ("Plant A", "Depot B", "5", "06041234", "PO1"),
         ("Plant A", "Depot B", "2", "00700123", None),
         ("Depot B", "Plant A", "x", "20800001", "PO2"),
         ("Depot B", "Plant A", "4", "20800001", "PO2"),
@@ -43,7 +43,7 @@ def feeds(spark):
 
 def test_clean_legacy(feeds):
     assert as_set(feeds["cl"]) == sorted([
-        ("060", "10", "06027978", D(2024, 2, 18), 5.0),
+        ("060", "10", "06041234", D(2024, 2, 18), 5.0),
         ("007", "11", "00700123", D(2024, 2, 19), 3.0),
         (None, "12", "NA00123", None, 0.0),
     ], key=repr)
@@ -58,7 +58,7 @@ def test_receipt_map(feeds):
 
 def test_clean_pool_wide_fans_out(feeds):
     assert as_set(feeds["wide"]) == sorted([
-        ("060", "Plant A", 208.0, "Depot B", "PO1", "06027978", 5.0),
+        ("060", "Plant A", 208.0, "Depot B", "PO1", "06041234", 5.0),
         ("007", "Plant A", 208.0, "Depot B", "700123", "00700123", 2.0),
         ("208", "Depot B", 60.0, "Plant A", "PO2", "20800001", None),
         ("208", "Depot B", 7.0, "Plant A", "PO2", "20800001", None),
@@ -69,7 +69,7 @@ def test_clean_pool_wide_fans_out(feeds):
 
 def test_clean_pool_narrow(feeds):
     assert as_set(pool.clean_pool_narrow(feeds["mv"])) == sorted([
-        (60.0, "Plant A", "PO1", "06027978", 5.0),
+        (60.0, "Plant A", "PO1", "06041234", 5.0),
         (7.0, "Plant A", "700123", "00700123", 2.0),
         (208.0, "Depot B", "PO2", "20800001", None),
         (None, "Vendor C", "9500001", "PO 9500001", 9.0),
@@ -92,14 +92,14 @@ def test_by_pool_legacy(feeds):
     out = compare.pool_vs_legacy_by_pool(feeds["wide"], feeds["cl"])
     assert as_set(out, ["bill_of_lading_pool", "plt_qty_pool", "plt_qty_legacy",
                         "qty_difference", "match"]) == sorted([
-        ("06027978", 5.0, 5.0, 0.0, "Y"), ("00700123", 2.0, 3.0, -1.0, "N")], key=repr)
+        ("06041234", 5.0, 5.0, 0.0, "Y"), ("00700123", 2.0, 3.0, -1.0, "N")], key=repr)
 
 
 def test_by_legacy(feeds):
     out = compare.pool_vs_legacy_by_legacy(feeds["cl"], feeds["wide"])
     assert as_set(out, ["bill_of_lading_legacy", "plt_qty_pool", "plt_qty_legacy",
                         "qty_difference", "match"]) == sorted([
-        ("06027978", 5.0, 5.0, 0.0, "Y"), ("00700123", 2.0, 3.0, -1.0, "N"),
+        ("06041234", 5.0, 5.0, 0.0, "Y"), ("00700123", 2.0, 3.0, -1.0, "N"),
         ("NA00123", 0.0, 0.0, 0.0, "Y")], key=repr)
 
 

@@ -19,11 +19,11 @@ RUN = dt.date(2024, 3, 4)
 
 def write_tables(spark, pallets=5.0):
     folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
-    legacy_table(spark, [("60", "27978", "A-10", pallets, "02/18/24"),
+    legacy_table(spark, [("60", "41234", "A-10", pallets, "02/18/24"),
                          ("7", "123", "B-C-11", 3.0, "2/19/2024"),
                          (None, "123", "12", None, "bad")]).write.parquet(
         tables.table_path(folder, "legacy_extract"))
-    pool_table(spark, [("Plant A", "Depot B", "5", "06027978", "PO1"),
+    pool_table(spark, [("Plant A", "Depot B", "5", "06041234", "PO1"),
                        ("Plant A", "Depot B", "2", "00700123", None),
                        ("Depot B", "Plant A", "4", "20800001", "PO2")]).write.parquet(
         tables.table_path(folder, "pool_movements"))
@@ -109,7 +109,7 @@ def test_export_round_trip(spark, store_root):
 
     assert text_rows(back.collect()) == text_rows(stored.collect())
     text = "".join(open(p).read() for p in glob.glob(f"{path}/*.csv"))
-    assert "NA," in text and '"NA00123"' in text
+    assert '"NA",' in text and '"NA00123"' in text
     # A rerun for the same date replaces the files.
     jobs.export_cleaned_feeds(spark, folder, store, RUN)
     assert read_csv_text(spark, path).count() == 3

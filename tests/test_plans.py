@@ -2,7 +2,6 @@
 filters and column pruning reach the Parquet scans."""
 
 import os
-import re
 
 import pytest
 
@@ -47,8 +46,7 @@ def test_pool_scan_reads_only_used_columns(spark, d, capsys):
     assert all("umi" not in s for s in schemas)
 
 
-def test_wide_feed_second_grouping_reuses_partitioning(spark, d, capsys):
+def test_wide_feed_groups_nothing_after_the_join(spark, d, capsys):
     plan = plan_text(pool.clean_pool_wide(tables.pool_movements(spark, d)), capsys)
-    # Two shuffles for the line groups and the receipt map; the grouping that
-    # adds the receipt location needs none of its own.
-    assert len(re.findall(r"\+- Exchange \(\d+\)", plan)) == 2
+    # Operators are listed from the result down: the join comes before any grouping.
+    assert plan.index("BroadcastHashJoin") < plan.index("HashAggregate")

@@ -34,7 +34,7 @@ def test_split_join_equals_plain_join_with_a_dominant_key(spark):
         "rk string, rv int")
     for null_safe in (True, False):
         want = as_set(plain(left, right, "lk", "rk", null_safe))
-        got = left_join_split_hot_keys(left, right, "lk", "rk", null_safe, hot_rows=4, max_salts=7)
+        got = left_join_split_hot_keys(left, right, "lk", "rk", null_safe, hot_rows=4)
         assert got.columns == ["lk", "lv", "rk", "rv"]
         assert as_set(got) == want
 
@@ -61,6 +61,6 @@ def test_comparisons_unchanged_when_every_key_is_hot(spark, data_root, tiny_hot_
 def test_hot_partner_key_is_salted(spark, tiny_hot_keys):
     left = spark.createDataFrame([("H", 1)], "lk string, lv int")
     right = spark.createDataFrame([("H", j) for j in range(30)], "rk string, rv int")
-    out = left_join_split_hot_keys(left, right, "lk", "rk", False, hot_rows=3, max_salts=8)
+    out = left_join_split_hot_keys(left, right, "lk", "rk", False, hot_rows=3)
     assert out.count() == 30
     assert out.agg(F.countDistinct("rv")).first()[0] == 30
