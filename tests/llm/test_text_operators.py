@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from palletrec.llm import components as components_module
 from palletrec.llm import near_copies
 from palletrec.llm.binary_search import nearest_codes, nearest_vectors
 from palletrec.llm.bpe_transducer import encode_documents, sufficient_lookahead, transducer
@@ -108,7 +109,9 @@ def test_nearest_codes_by_brute_force(spark):
     assert nearest_vectors(odd, every=50).count() == 0
 
 
-def test_components(spark):
+@pytest.mark.parametrize("limit", [0, 100])
+def test_components(spark, monkeypatch, limit):
+    monkeypatch.setattr(components_module, "TASK_EDGES", limit)
     edges = [(i, i + 1) for i in range(20)] + [(30, 31), (31, 30), (40, 40)]
     got = components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {tuple(r) for r in got} == {(i, 0) for i in range(21)} | {(30, 30), (31, 30), (40, 40)}
