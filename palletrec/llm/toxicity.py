@@ -29,6 +29,10 @@ LANDMARKS = 160
 #: Words of clean texts among which counter-examples are looked for.
 HARMLESS = 60_000
 ROUNDS = 4
+#: Unlike words of a text, the worst ones, that decide on it together.
+WORST = 3
+#: Share of the highest weight from which further words of a toxic text count as examples.
+CLOSE = 0.7
 
 _SPACE, _SIGN = 0, 255
 
@@ -96,10 +100,18 @@ class Words:
             total += table[feature] * inside * np.float32(weight)
         return np.add.reduceat(total, self.starts) / self.size() if len(self.starts) else total
 
-    def highest(self, table: np.ndarray) -> np.ndarray:
-        """The highest weight of a word in each text; 0 without words of four letters."""
-        scores = np.where(self.lengths > 4, self.scores(table), 0)
-        return np.maximum.reduceat(scores, self.first_word) if len(scores) else scores
+    def highest(self, table: np.ndarray, count: int = 1) -> np.ndarray:
+        """The highest weights of ``count`` unlike words in each text (row).
+
+        They are 0 at least, and for words of fewer than four letters.
+        """
+        scores = np.where(self.lengths > 4, np.maximum(self.scores(table), 0), 0)
+        found = np.zeros((len(self.first_word), count))
+        words = np.diff(np.append(self.first_word, len(scores)))
+        for i in range(count if len(found) else 0):
+            found[:, i] = np.maximum.reduceat(scores, self.first_word)
+            scores[scores == np.repeat(found[:, i], words)] = 0
+        return found
 
 
 class Landmarks:
@@ -168,21 +180,31 @@ def fit_machine(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
 
 
 class Model:
-    """Table of feature weights, and slope and offset that turn a weight into a probability."""
+    """Table of feature weights, and slopes and offset that turn a text's highest word
+    weights into a probability."""
 
-    def __init__(self, table: np.ndarray, slope: float, offset: float):
-        self.table, self.slope, self.offset = table, slope, offset
+    def __init__(self, table: np.ndarray, slopes: np.ndarray, offset: float):
+        self.table, self.slopes, self.offset = table, slopes, offset
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        highest = Words([t or "" for t in texts]).highest(self.table)
-        return 1 / (1 + np.exp(-np.clip(self.slope * highest + self.offset, -30, 30)))
+        highest = Words([t or "" for t in texts]).highest(self.table, WORST)
+        return 1 / (1 + np.exp(-np.clip(highest @ self.slopes + self.offset, -30, 30)))
+
+
+def worst_words(texts: list[list[str]], score: dict[str, float]) -> list[str]:
+    """Up to WORST words of each text that score nearly as high as its highest."""
+    found = []
+    for words in texts:
+        top = sorted(words, key=score.__getitem__, reverse=True)[:WORST]
+        found += [w for w in top if score[w] >= CLOSE * score[top[0]]]
+    return found
 
 
 def train(examples: list[tuple[str, int]]) -> Model:
     """Learns from (text, toxic) pairs.
 
     A toxic text is mostly made of harmless words. Training therefore alternates
-    between taking the worst word of each toxic text as its example and fitting the machine, whose
+    between taking the worst words of each toxic text as examples and fitting the machine, whose
     counter-examples are the words of clean texts that it scores highest. With one
     label only, every text gets that label's score.
     """
@@ -190,7 +212,7 @@ def train(examples: list[tuple[str, int]]) -> Model:
     clean = [sorted(set(t.lower().split())) for t, y in examples if not y]
     toxic = [words for words in toxic if words]
     if not toxic or not any(clean):
-        return Model(np.zeros(1 << 20, np.float32), 0.0, 30.0 if toxic else -30.0)
+        return Model(np.zeros(1 << 20, np.float32), np.zeros(WORST), 30.0 if toxic else -30.0)
     parts = {w: word_parts(w) for text in [*toxic, *clean] for w in text}
     in_toxic, in_clean = (
         Counter(p for text in texts for p in set().union(*map(parts.__getitem__, text)))
@@ -200,7 +222,7 @@ def train(examples: list[tuple[str, int]]) -> Model:
     excess = {p: (n - expected[p]) / (1 + expected[p]) ** 0.5 for p, n in in_toxic.items()}
     own = sorted({w for text in toxic for w in text})
     suspicion = {w: max((excess[p] for p in parts[w]), default=0) for w in own}
-    worst = [max(words, key=suspicion.__getitem__) for words in toxic]
+    worst = worst_words(toxic, suspicion)
     harmless = sorted({w for text in clean for w in text})
     random = np.random.default_rng(0)
     harmless = random.permutation(harmless)[:HARMLESS].tolist()
@@ -218,24 +240,24 @@ def train(examples: list[tuple[str, int]]) -> Model:
         signs = np.repeat([1.0, -1.0], [len(words) - len(against), len(against)])
         weights = fit_machine(marks.likeness(words) @ to_features, signs)
         table = marks.table(to_features @ weights[:-1])
-        score = dict(zip(own, Words(own).highest(table), strict=True))
-        worst = [max(words, key=score.__getitem__) for words in toxic]
-        hardest = np.argsort(Words(harmless).highest(table))[-1000:]
+        score = dict(zip(own, Words(own).highest(table)[:, 0], strict=True))
+        worst = worst_words(toxic, score)
+        hardest = np.argsort(Words(harmless).highest(table)[:, 0])[-1000:]
         against = list(dict.fromkeys([*against, *(harmless[i] for i in hardest)]))
-    scores = Words([t for t, _ in examples]).highest(table)
+    scores = Words([t for t, _ in examples]).highest(table, WORST)
     return Model(table, *calibrate(scores, np.array([y for _, y in examples])))
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from scores to labels, slightly smoothed."""
+def calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and offset of the logistic curve from scores to labels, slightly smoothed."""
     scale = max(1e-6, float(np.abs(scores).max()))
-    x = np.stack([scores / scale, np.ones(len(scores))], 1)
-    weights = np.zeros(2)
+    x = np.hstack([scores / scale, np.ones((len(scores), 1))])
+    weights = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
+        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(weights))
         weights += np.linalg.solve(curve, x.T @ (labels - p) - 1e-2 * weights)
-    return weights[0] / scale, weights[1]
+    return weights[:-1] / scale, weights[-1]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
