@@ -8,16 +8,18 @@ proposals, such as a phone number without a country code or an address written w
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from palletrec.llm.boosted_trees import BoostedTrees
-from palletrec.llm.shared import annotate
+from palletrec.llm.boosted_trees import TOP, BoostedTrees
+from palletrec.llm.shared import annotate, slices
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 
@@ -46,7 +48,7 @@ HINTS = {
     "secret": re.compile(r"(?:token|secret|password|api[_-]?key)\s*[=:]\s*[\"']?\Z", re.I),
 }
 
-#: Documents whose proposals are learnt from.
+#: Proposals that are learnt from: so many right and so many wrong ones of each kind.
 SAMPLE = 2000
 #: Share of right ones that selected proposals must reach on texts kept aside.
 PRECISION = 0.95
@@ -124,39 +126,110 @@ def features(text: str, spans: list[Span]) -> np.ndarray:
     return np.array(rows, np.int64).reshape(len(rows), 21)
 
 
-def examples(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Features of a text's proposals and whether each is right by the strict rule.
+def labels(text: str, spans: list[Span], strict: list[Span]) -> list[bool]:
+    """Whether each proposal is right by the strict rule, in the text or taken by itself.
 
-    A secret is right if it is assigned to a name such as token or password; that name is not
-    among its features.
+    By itself, because two card numbers in a row are one number too long to be certain. A secret
+    is right if it is assigned to a name such as token or password; that name is not among its
+    features.
     """
-    spans, strict = proposals(text), certain(text)
-    right = [
+    return [
         bool(HINTS["secret"].search(text[max(0, a - 24) : a]))
         if KINDS[k] == "secret"
         else any(k == j and a < d and c < b for c, j, d in strict)
+        or any(k == j for _, j, _ in certain(text[a:b]))
         for a, k, b in spans
     ]
-    return features(text, spans), np.array(right, np.float64)
+
+
+class Examples:
+    """Proposals to learn from, at most SAMPLE of each kind and label, and the counts of all.
+
+    Those with the lowest ranks are kept. Ranks come from hashes, so the pick is the same however
+    the documents are dealt out.
+    """
+
+    def __init__(self):
+        groups = [(k, right) for k in range(len(KINDS)) for right in (False, True)]
+        self.seen = dict.fromkeys(groups, 0)
+        self.kept: dict[tuple, dict[int, bytes]] = {g: {} for g in groups}
+        self.bar = dict.fromkeys(groups, 1 << 64)
+
+    def add(self, text: str, key: int) -> None:
+        """Offers the proposals of a text; ``key`` is the hash of its document."""
+        spans = proposals(text)
+        rights = labels(text, spans, certain(text)) if spans else []
+        for span, right in zip(spans, rights, strict=True):
+            group = span[1], right
+            self.seen[group] += 1
+            # a golden-ratio step spreads the places of one text over all ranks
+            rank = (key + span[0] * 0x9E3779B97F4A7C15) % (1 << 64)
+            if rank < self.bar[group]:
+                row = np.minimum(features(text, [span]), TOP).astype(np.uint8)
+                self.kept[group][rank] = row.tobytes()
+                if len(self.kept[group]) >= 2 * SAMPLE:
+                    self._cut(group)
+
+    def _cut(self, group: tuple) -> None:
+        kept = self.kept[group]
+        if len(kept) > SAMPLE:
+            self.kept[group] = {r: kept[r] for r in sorted(kept)[:SAMPLE]}
+            self.bar[group] = max(self.kept[group])
+
+    def merge(self, other: Examples) -> Examples:
+        for group in self.kept:
+            self.seen[group] += other.seen[group]
+            self.kept[group] |= other.kept[group]
+            self._cut(group)
+        return self
+
+    def table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Features, labels, proposals that each row stands for, and whether it is kept aside.
+
+        Every fourth row of each kind and label is kept aside.
+        """
+        x, y, weights, aside = [np.zeros((0, 21), np.int64)], [], [], []
+        for group, kept in self.kept.items():
+            rows = [kept[r] for r in sorted(kept)[:SAMPLE]]
+            x.append(np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), 21))
+            y += [float(group[1])] * len(rows)
+            weights += [self.seen[group] / max(1, len(rows))] * len(rows)
+            aside += [i % 4 == 3 for i in range(len(rows))]
+        return np.concatenate(x), np.array(y), np.array(weights), np.array(aside, bool)
+
+
+def gather_examples(docs: DataFrame) -> Examples:
+    """Examples from the proposals of all documents; tasks merge theirs in a tree."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Examples()
+        for batch in batches:
+            for part in slices(batch):
+                for text, key in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                    found.add(text or "", key)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(found)], pa.binary())], ["found"])
+
+    keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("key"))
+    parts = keyed.mapInArrow(run, "found binary").rdd
+    return parts.map(lambda r: pickle.loads(r[0])).treeAggregate(
+        Examples(), Examples.merge, Examples.merge
+    )
 
 
 class Detector:
     """Trees and the probability from which each kind is selected."""
 
-    def __init__(self, texts: list[str]):
-        found = [examples(t) for t in texts]
-        x = np.concatenate([np.zeros((0, 21), np.int64), *(f for f, _ in found)])
-        y = np.concatenate([np.zeros(0), *(r for _, r in found)])
-        aside = np.arange(len(x)) % 4 == 0
+    def __init__(self, examples: Examples):
+        x, y, weights, aside = examples.table()
         self.trees = BoostedTrees().fit(x[~aside], y[~aside])
-        chances = self.trees.predict(x[aside])
+        x, y, weights = x[aside], y[aside], weights[aside]
+        chances = self.trees.predict(x)
         self.limits = np.array([
-            threshold(chances[x[aside, 0] == k], y[aside][x[aside, 0] == k])
-            for k in range(len(KINDS))
+            threshold(*(v[x[:, 0] == k] for v in (chances, y, weights))) for k in range(len(KINDS))
         ])
 
     def find(self, text: str) -> tuple[list[Span], list[Span]]:
-        """Certain spans, and those that the trees select besides."""
+        """Certain spans, and besides them those that are right by rule or that the trees select."""
         strict = certain(text)
         taken = [(a, b) for a, _, b in strict]
         others = [
@@ -165,31 +238,36 @@ class Detector:
         if not others:
             return strict, []
         chances = self.trees.predict(features(text, others))
+        rights = labels(text, others, strict)
         return strict, [
-            s for s, chance in zip(others, chances, strict=True) if chance >= self.limits[s[1]]
+            s for s, chance, right in zip(others, chances, rights, strict=True)
+            if right or chance >= self.limits[s[1]]
         ]
 
 
-def threshold(chances: np.ndarray, right: np.ndarray) -> float:
-    """The lowest probability from which PRECISION of the spans are right; above 1 if none."""
-    order = np.argsort(-chances, kind="stable")
-    good = np.flatnonzero(np.cumsum(right[order]) >= PRECISION * np.arange(1, len(order) + 1))
-    return max(0.5, float(chances[order][good[-1]])) if len(good) else 1.1
+def threshold(chances: np.ndarray, right: np.ndarray, weights: np.ndarray) -> float:
+    """The probability from which PRECISION of the spans are right, and 0.5 at least.
+
+    It lies halfway between the last span that may be selected and the next one below. Where there
+    is none, 1 and 0 take their places, so every kind has a limit that its spans can reach.
+    """
+    levels, places = np.unique(-chances, return_inverse=True)
+    good = np.bincount(places, right * weights, len(levels)).cumsum()
+    enough = np.flatnonzero(good >= PRECISION * np.bincount(places, weights, len(levels)).cumsum())
+    last = enough[-1] + 1 if len(enough) else 0
+    bounds = np.concatenate([[1.0], -levels, [0.0]])
+    return max(0.5, float(bounds[last : last + 2].mean()))
 
 
 def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Adds ``certain`` and ``selected``: arrays of (kind, start, end), by start, then kind.
 
     Kinds are those of KINDS; places count code points, the end excluded. Certain spans of one
-    kind never overlap; selected ones overlap no certain span. The trees learn from at most
-    SAMPLE documents, picked by the hash of doc_id. A null or empty text has no spans, and
+    kind never overlap; selected ones overlap no certain span. The trees learn from a
+    bounded sample of the proposals in all documents, picked by hash. A null or empty text has no spans, and
     repeated rows get equal ones. Input columns with the new names are replaced.
     """
-    picked = docs.select("doc_id").filter("doc_id is not null").distinct()
-    picked = F.broadcast(picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
-    sample = docs.dropna(subset=["text"]).join(picked, "doc_id", "left_semi").select("doc_id", "text")
-    texts = [r[1] for r in sorted(sample.limit(SAMPLE).collect())]
-    detector = docs.sparkSession.sparkContext.broadcast(Detector(texts))
+    detector = docs.sparkSession.sparkContext.broadcast(Detector(gather_examples(docs)))
 
     def named(spans: list[Span]) -> list[dict]:
         return [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans]

@@ -148,6 +148,24 @@ def test_personal_data(spark):
     assert clean == "mail [email], ip [ip], card [card], call [phone]."
 
 
+def test_rare_secrets_are_selected(spark):
+    """Six in 6,000 documents, most of which hold a harmless long word."""
+    # the tokens are made up for this test
+    made_up = {i: hashlib.sha1(str(i).encode()).hexdigest() for i in range(500, 6000, 1000)}
+    rows = [(i, f"set token={made_up[i]} here" if i in made_up else f"see some-long-file-name-{i} here")
+            for i in range(6000)]
+    found = find_personal_data(documents(spark, rows)).filter("size(selected) > 0").collect()
+    assert {r["doc_id"]: [r["text"][s["start"] : s["end"]] for s in r["selected"]] for r in found} == {
+        i: [token] for i, token in made_up.items()}
+
+
+def test_two_cards_in_a_row_are_both_redacted(spark):
+    # made-up numbers; those of the orders fail the check sum
+    rows = [(i, f"order 4111111111111112 is {i}") for i in range(1, 50)]
+    rows.append((0, "pay 4111111111111111 5500000000000004 now"))
+    assert redact(documents(spark, rows)).filter("doc_id = 0").first()["text"] == "pay [card] [card] now"
+
+
 def test_classifiers_on_held_out_rows(spark):
     words = {"en": "the harbour was calm and ships waited there", "de": "der hafen war ruhig und schiffe warteten"}
     rows = [(i, f"{words[k]} {i} " + ("you idiot" if i % 3 == 0 else ""), k)
