@@ -47,6 +47,7 @@ HINTS = {
     "card": re.compile(r"card|visa|pay", re.I), "phone": re.compile(r"phone|tel|call|fax", re.I),
     "secret": re.compile(r"(?:token|secret|password|api[_-]?key)\s*[=:]\s*[\"']?\Z", re.I),
 }
+JOINED_BEFORE, JOINED_AFTER = re.compile(r"(?:\w\S*)?\Z"), re.compile(r"(?:\S*\w)?")
 
 #: Proposals that are learnt from: so many right and so many wrong ones of each kind.
 SAMPLE = 2000
@@ -104,6 +105,31 @@ def proposals(text: str) -> list[Span]:
     )
 
 
+def beyond(text: str, spans: list[Span], strict: list[Span]) -> list[Span]:
+    """The proposals with a letter or digit outside all certain spans.
+
+    One that holds certain spans of its own kind becomes these, each with what is joined to it
+    without a space: of ``jörg@example.com`` only the end is certain, but a loose address may
+    also run into the next sentence.
+    """
+    found = []
+    for start, kind, end in spans:
+        over = [s for s in strict if start < s[2] and s[0] < end]
+        wider = [
+            (a - len(JOINED_BEFORE.search(text[start:a])[0]), b + len(JOINED_AFTER.match(text[b:end])[0]))
+            for a, k, b in over
+            if k == kind
+        ]
+        for a, b in wider or [(start, end)]:
+            at, rest = a, ""
+            for c, _, d in over:
+                rest += text[at : min(b, c)]
+                at = max(at, d)
+            if not over or any(map(str.isalnum, rest + text[at:b])):
+                found.append((a, kind, b))
+    return found
+
+
 def features(text: str, spans: list[Span]) -> np.ndarray:
     """Shape of each span and of what stands around it, as small counts and flags."""
     rows = []
@@ -231,10 +257,7 @@ class Detector:
     def find(self, text: str) -> tuple[list[Span], list[Span]]:
         """Certain spans, and besides them those that are right by rule or that the trees select."""
         strict = certain(text)
-        taken = [(a, b) for a, _, b in strict]
-        others = [
-            (a, k, b) for a, k, b in proposals(text) if not any(a < d and c < b for c, d in taken)
-        ]
+        others = beyond(text, proposals(text), strict)
         if not others:
             return strict, []
         chances = self.trees.predict(features(text, others))
@@ -263,9 +286,10 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
     """Adds ``certain`` and ``selected``: arrays of (kind, start, end), by start, then kind.
 
     Kinds are those of KINDS; places count code points, the end excluded. Certain spans of one
-    kind never overlap; selected ones overlap no certain span. The trees learn from a
-    bounded sample of the proposals in all documents, picked by hash. A null or empty text has no spans, and
-    repeated rows get equal ones. Input columns with the new names are replaced.
+    kind never overlap; selected ones may overlap certain ones but reach beyond them. The trees
+    learn from a bounded sample of the proposals in all documents, picked by hash. A null or empty
+    text has no spans, and repeated rows get equal ones. Input columns with the new names are
+    replaced.
     """
     detector = docs.sparkSession.sparkContext.broadcast(Detector(gather_examples(docs)))
 

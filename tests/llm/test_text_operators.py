@@ -166,6 +166,14 @@ def test_two_cards_in_a_row_are_both_redacted(spark):
     assert redact(documents(spark, rows)).filter("doc_id = 0").first()["text"] == "pay [card] [card] now"
 
 
+def test_spans_that_reach_beyond_certain_ones(spark):
+    # a made-up token that holds a valid card number, and made-up addresses
+    token = "ab12cd34ef4111111111111111fedcba98765432"
+    rows = [(1, f"token={token} end"), (2, "mail jörg@example.com. Jürgen@example.com. Then")]
+    clean = {r["doc_id"]: r["text"] for r in redact(documents(spark, rows)).collect()}
+    assert clean == {1: "token=[secret] end", 2: "mail [email]. [email]. Then"}
+
+
 def test_classifiers_on_held_out_rows(spark):
     words = {"en": "the harbour was calm and ships waited there", "de": "der hafen war ruhig und schiffe warteten"}
     rows = [(i, f"{words[k]} {i} " + ("you idiot" if i % 3 == 0 else ""), k)
