@@ -40,7 +40,7 @@ LOOSE = {
     "ip": re.compile(r"(?<![\w.])[0-9]{1,3}(?:[.,-][0-9]{1,3}){3}(?![\w.])"),
     "card": re.compile(r"(?<!\w)[0-9]{3,6}(?:[ .-]?[0-9]{3,6}){2,4}(?!\w)"),
     "phone": re.compile(r"(?<!\w)[+(]?[0-9]{1,4}[ )./-]{1,2}(?:[0-9]{2,4}[ ./-]?){2,4}(?!\w)"),
-    "secret": re.compile(r"(?<![\w/+-])[\w/+-]{20,200}(?![\w/+-])", re.ASCII),
+    "secret": re.compile(r"(?<![\w/+-])[\w/+-]{20,}+", re.ASCII),
 }
 HINTS = {
     "email": re.compile(r"mail|contact|@", re.I), "ip": re.compile(r"\bip\b|host|server", re.I),

@@ -166,6 +166,11 @@ def test_two_cards_in_a_row_are_both_redacted(spark):
     assert redact(documents(spark, rows)).filter("doc_id = 0").first()["text"] == "pay [card] [card] now"
 
 
+def test_long_secrets_are_redacted_whole(spark):
+    key = "aB3/" * 200  # made up for this test
+    assert redact(documents(spark, [(1, f"api_key='{key}=='")])).first()["text"] == "api_key='[secret]=='"
+
+
 def test_spans_that_reach_beyond_certain_ones(spark):
     # a made-up token that holds a valid card number, and made-up addresses
     token = "ab12cd34ef4111111111111111fedcba98765432"
