@@ -127,12 +127,14 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A uniform shuffle of all documents into eight shards of equal row counts."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
-    docs = table(spark, sf_dir, "documents").select(
+    return sharding.shuffle_into_shards(docs, shards=8).select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    grown = F.lit(None).cast("int").alias("grown_shard")
-    return sharding.shuffle_into_shards(docs, shards=8).select("*", grown)

@@ -4,13 +4,14 @@ import hashlib
 import os
 import re
 import struct
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from palletrec.llm import catalog, near_copies
 from palletrec.llm import components as components_module
-from palletrec.llm import near_copies
 from palletrec.llm.binary_search import nearest_codes, nearest_vectors
 from palletrec.llm.bpe_transducer import encode_documents, sufficient_lookahead, transducer
 from palletrec.llm.chat_format import conversation_digests, format_conversations
@@ -97,6 +98,16 @@ def test_shards_are_exact_and_whole(spark):
     assert shuffle_into_shards(rows.limit(0), 4).count() == 0
 
 
+def test_sharding_moves_whole_documents(spark, monkeypatch, tmp_path):
+    documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    moved = []
+    monkeypatch.setattr(catalog.sharding, "shuffle_into_shards",
+                        lambda rows, shards: moved.append(rows.columns) or shuffle_into_shards(rows, shards))
+    got = catalog.shard_assignment(spark, str(tmp_path)).select("doc_id", "size", "text_crc32").collect()
+    want = [(i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in ODD]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr) and moved == [["doc_id", "text"]]
+
+
 def test_nearest_codes_by_brute_force(spark):
     codes = {i: hashlib.sha256(str(i % 70).encode()).digest()[:4] for i in range(90)}
     df = spark.createDataFrame([(i, bytearray(c)) for i, c in codes.items()], "vec_id long, code binary")
