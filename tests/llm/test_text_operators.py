@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_copies
 from palletrec.llm import catalog, near_copies
 from palletrec.llm import components as components_module
 from palletrec.llm.binary_search import nearest_codes, nearest_vectors
@@ -128,6 +129,13 @@ def test_components(spark, monkeypatch, limit):
     assert {tuple(r) for r in got} == {(i, 0) for i in range(21)} | {(30, 30), (31, 30), (40, 40)}
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (3, "other words"), (3, "changed since"), (4, None), (None, "no id"),
+            (None, "another")]
+    got = drop_near_copies(spark, documents(spark, rows * 2), "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([r for r in rows if r[0] != 2], key=repr)
+
+
 @pytest.mark.parametrize("small", [False, True])
 def test_near_copies_by_brute_force(spark, monkeypatch, small):
     """With small limits, the groups here take the ways meant for very large ones."""
