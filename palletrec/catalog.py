@@ -1,6 +1,6 @@
 """Runnable queries: each function takes a session and the folder holding
-the feed tables (``pool_movements``, ``invoice_text``, ``legacy_extract``,
-``erp_extract`` as Parquet) and returns a DataFrame.
+the feed tables (``pool_movements``, ``invoice_text``, ``invoice_archive``,
+``invoice_files``, ``legacy_extract``, ``erp_extract`` as Parquet) and returns a DataFrame.
 
 Queries that the business runs as jobs also store their outputs (cleaned
 feeds, quarantines, landed invoices, exports) in the session's store, see
@@ -15,10 +15,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palletrec.operators import audits, compare, display, erp, filters, legacy, pool, weekly
+from palletrec.operators import (
+    audits,
+    changes,
+    compare,
+    display,
+    erp,
+    filters,
+    legacy,
+    pool,
+    unbilled,
+    weekly,
+)
 from palletrec.plans import jobs, landing
 from palletrec.plans.store import Store
 from palletrec.session import tune
+from palletrec.sources import invoice_history as history
 from palletrec.sources import invoice_text as inv
 from palletrec.sources import layout, tables
 from palletrec.streaming import invoices as streams
@@ -159,6 +171,17 @@ def invoice_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.invoice_balance_check(_text(spark, tables_dir))
 
 
+def account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's invoices in a row: missing weeks, balances that don't carry over."""
+    return history.account_statement(tables.invoice_archive(spark, tables_dir))
+
+
+def invoice_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movement lines that a repeated delivery of an invoice file changed."""
+    archive = tables.invoice_archive(spark, tables_dir)
+    return history.invoice_restatements(_text(spark, tables_dir).unionByName(archive))
+
+
 # ------------------------------------------------------------ sums and feeds
 
 def sum_lenient_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,6 +372,26 @@ def erp_pos_missing_from_pool(spark: SparkSession, tables_dir: str) -> DataFrame
                                             pool.pool_by_po(_wide(spark, tables_dir)))
 
 
+def suggest_bill_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines that may be the legacy bills no invoice carries."""
+    return unbilled.suggest_bill_matches(_legacy(spark, tables_dir),
+                                         _movements(spark, tables_dir))
+
+
+def unexplained_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines that neither order system knows."""
+    return unbilled.unexplained_movements(
+        _movements(spark, tables_dir), _legacy(spark, tables_dir), _erp(spark, tables_dir))
+
+
+def reconciliation_changes(spark: SparkSession, tables_dir: str,
+                           since: dt.datetime = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+                           ) -> DataFrame:
+    """Legacy bills settled or upset by the invoices landed from a given time on."""
+    return changes.reconciliation_changes(_legacy(spark, tables_dir),
+                                          _movements(spark, tables_dir), since)
+
+
 def match_rate_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match summary of the legacy-based reconciliation per location."""
     return audits.match_rate_by_location(_by_legacy(spark, tables_dir))

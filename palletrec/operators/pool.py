@@ -20,7 +20,7 @@ nothing has to be grouped after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palletrec.functions import (
@@ -58,6 +58,20 @@ def pool_lines(movements: DataFrame) -> DataFrame:
     )
 
 
+def po_of_line() -> Column:
+    """Customer PO of an invoice line: Reference3, else the digits of Reference2."""
+    return F.coalesce(clean_text("reference3"), whole_number_text(clean_text("reference2")))
+
+
+def latest_lines(movements: DataFrame, *columns: str) -> DataFrame:
+    """``umi`` and ``columns`` of the latest landed line of each movement id.
+
+    A grouped maximum, so ids that landed often are combined before the shuffle."""
+    latest = movements.groupBy("umi").agg(
+        F.max(F.struct("landed_at", *columns)).alias("_latest"))
+    return latest.select("umi", *[F.col(f"_latest.{c}").alias(c) for c in columns])
+
+
 def receipt_map(movements: DataFrame) -> DataFrame:
     """Distinct (party, location text) pairs, read as receiving locations.
 

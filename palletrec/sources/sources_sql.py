@@ -45,7 +45,7 @@ SELECT file_name, arrived_at, CAST(count(*) AS INTEGER) AS lines,
     AS quoted
 FROM t GROUP BY file_name, arrived_at"""
 
-_INVOICE_COLUMNS = [
+INVOICE_COLUMNS = [
     "umi", "product_code", "sender_global_id", "sender_external_code", "sender_name",
     "sender_town", "sender_country", "receiver_global_id", "receiver_external_code",
     "receiver_name", "receiver_town", "receiver_country", "quantity", "transaction_status",
@@ -57,7 +57,7 @@ _LANDED = ["umi", "sender_name", "receiver_name", "quantity", "reference2", "ref
 
 # Fields of a line: a double-quoted field (quotes doubled inside) or a run of
 # non-commas, each followed by the comma appended to the line.
-_FIELDS = """list_transform(
+FIELDS = """list_transform(
     regexp_extract_all(l || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
     lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"'
                    THEN replace(f[2:-2], '""', '"') ELSE f END)"""
@@ -66,7 +66,7 @@ _CLEAN_NAME = ("regexp_replace(regexp_replace(lower(trim(n)), '[^a-z0-9]+', '_',
                "'^_+|_+$', '', 'g')")
 
 
-def _parsed(deliveries: str, columns: list[str]) -> str:
+def parsed(deliveries: str, columns: list[str]) -> str:
     picked = ",\n  ".join(
         f"nullif(trim(d.fields[list_position(h.names, '{c}')]), '') AS {c}" for c in columns)
     return f"""
@@ -74,24 +74,24 @@ WITH t AS (
   SELECT file_name, line_no, arrived_at, regexp_replace(line, '\\r$', '') AS l
   FROM ({deliveries}) x),
 heads AS (
-  SELECT file_name, arrived_at, list_transform({_FIELDS}, lambda n: {_CLEAN_NAME}) AS names
+  SELECT file_name, arrived_at, list_transform({FIELDS}, lambda n: {_CLEAN_NAME}) AS names
   FROM t WHERE line_no = 15),
 data AS (
-  SELECT file_name, arrived_at, line_no, {_FIELDS} AS fields
+  SELECT file_name, arrived_at, line_no, {FIELDS} AS fields
   FROM t WHERE line_no > 15 AND NOT regexp_full_match(l, ',*'))
 SELECT d.file_name, d.line_no, d.arrived_at,
   {picked}
 FROM data d JOIN heads h ON d.file_name = h.file_name AND d.arrived_at = h.arrived_at"""
 
 
-PARSE_INVOICE_LINES_SQL = _parsed("SELECT * FROM invoice_text", _INVOICE_COLUMNS)
+PARSE_INVOICE_LINES_SQL = parsed("SELECT * FROM invoice_text", INVOICE_COLUMNS)
 
 LATEST_DELIVERIES_SQL = """
 SELECT i.* FROM invoice_text i
 JOIN (SELECT file_name, max(arrived_at) AS arrived_at FROM invoice_text GROUP BY file_name) m
   ON i.file_name = m.file_name AND i.arrived_at = m.arrived_at"""
 
-LOAD_INVOICE_FILES_SQL = _parsed(LATEST_DELIVERIES_SQL, _LANDED)
+LOAD_INVOICE_FILES_SQL = parsed(LATEST_DELIVERIES_SQL, _LANDED)
 
 UPSERT_POOL_MOVEMENTS_SQL = f"""
 WITH landed AS ({LOAD_INVOICE_FILES_SQL}),
@@ -122,7 +122,7 @@ INVOICE_BALANCE_CHECK_SQL = f"""
 WITH t AS (
   SELECT file_name, line_no, arrived_at, regexp_replace(line, '\\r$', '') AS l
   FROM invoice_text),
-bal AS (SELECT file_name, arrived_at, {_FIELDS} AS f FROM t WHERE line_no = 12),
+bal AS (SELECT file_name, arrived_at, {FIELDS} AS f FROM t WHERE line_no = 12),
 b AS (
   SELECT file_name, arrived_at, nullif(trim(f[2]), '') AS product_code,
     {_plain('f[3]')} AS opening_balance, {_plain('f[4]')} AS closing_balance

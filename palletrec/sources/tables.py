@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the four feed tables.
+"""Declared schemas and readers for the feed tables.
 
 Every table is read with an explicit schema -- never inferred -- so a
 malformed delivery cannot silently change a column's type.  Invoice and erp
@@ -63,6 +63,8 @@ ERP_EXTRACT = T.StructType(
 SCHEMAS = {
     "pool_movements": POOL_MOVEMENTS,
     "invoice_text": INVOICE_TEXT,
+    "invoice_archive": INVOICE_TEXT,
+    "invoice_files": INVOICE_TEXT,
     "legacy_extract": LEGACY_EXTRACT,
     "erp_extract": ERP_EXTRACT,
 }
@@ -86,6 +88,14 @@ def invoice_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "invoice_text")
 
 
+def invoice_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "invoice_archive")
+
+
+def invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "invoice_files")
+
+
 def legacy_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "legacy_extract")
 

@@ -6,9 +6,17 @@ import duckdb
 import pytest
 
 from palletrec import catalog
-from palletrec.operators import audits_sql, compare_sql, erp_sql, legacy_sql, pool_sql
+from palletrec.operators import (
+    audits_sql,
+    changes_sql,
+    compare_sql,
+    erp_sql,
+    legacy_sql,
+    pool_sql,
+    unbilled_sql,
+)
 from palletrec.plans import jobs_sql
-from palletrec.sources import sources_sql
+from palletrec.sources import history_sql, sources_sql
 from palletrec.streaming import streaming_sql
 
 from tests.compare_util import same_rows
@@ -103,9 +111,17 @@ CASES = [
      sources_sql.INVOICE_BALANCE_CHECK_SQL),
     ("differences_from_late_notifications", catalog.differences_from_late_notifications,
      audits_sql.DIFFERENCES_FROM_LATE_NOTIFICATIONS_SQL),
+    ("suggest_bill_matches", catalog.suggest_bill_matches, unbilled_sql.SUGGEST_BILL_MATCHES_SQL),
+    ("unexplained_movements", catalog.unexplained_movements,
+     unbilled_sql.UNEXPLAINED_MOVEMENTS_SQL),
+    ("reconciliation_changes", catalog.reconciliation_changes,
+     changes_sql.RECONCILIATION_CHANGES_SQL),
+    ("account_statement", catalog.account_statement, history_sql.ACCOUNT_STATEMENT_SQL),
+    ("invoice_restatements", catalog.invoice_restatements, history_sql.INVOICE_RESTATEMENTS_SQL),
 ]
 
-TABLES = ["pool_movements", "invoice_text", "legacy_extract", "erp_extract"]
+TABLES = ["pool_movements", "invoice_text", "invoice_archive", "invoice_files", "legacy_extract",
+          "erp_extract"]
 
 
 def duck(tables_dir):
