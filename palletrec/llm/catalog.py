@@ -20,8 +20,11 @@ from palletrec.llm import (
     language_id,
     near_copies,
     personal_data,
+    quality,
     sharding,
+    source_divergence,
     toxicity,
+    vector_codes,
 )
 from palletrec.llm import token_counts as counts
 from palletrec.llm.shared import in_training_folds
@@ -38,7 +41,6 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts of each certain kind, and all spans."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -138,3 +140,30 @@ def shard_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, and what they lose, by vector and by label."""
+    vectors = table(spark, sf_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, books = vector_codes.compress(vectors)
+    lost = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(lost, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms each of them favours."""
+    return source_divergence.source_divergence(table(spark, sf_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, and whether it was kept from training."""
+    docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    out = quality.score_quality(docs.select("doc_id", "text"), labels, ["doc_id"])
+    return out.select(
+        "doc_id",
+        (~in_training_folds(F.col("doc_id"))).alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= 0.3).cast("int").alias("predicted"),
+    )
