@@ -47,6 +47,18 @@ def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _terms_by_language() -> Column:
+    """The terms of ``text``, each followed by its ``lang`` in hex digits.
+
+    Marking them where the text is cut gives each language its own terms in one vocabulary. The
+    first and last piece lie before and after all terms.
+    """
+    text = F.concat(F.lit(" "), F.translate("text", _UPPER, _LOWER), F.lit(" "))
+    marked = F.regexp_replace(text, F.lit(BETWEEN), F.concat(F.lit(_END), F.hex("lang"), F.lit(" ")))
+    pieces = F.split(marked, " ")
+    return F.slice(pieces, F.lit(2), F.size(pieces) - 2)
+
+
 def share(count: Column | int, total: str, terms: str) -> Column:
     """Smoothed share of a term in a group's ``total`` occurrences, in billionths, plus 1."""
     count = F.lit(count) if isinstance(count, int) else count
@@ -74,9 +86,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     groups = docs.groupBy("lang", "source").agg(F.count("*").alias("documents"))
     groups = stored(groups.withColumn("group", F.monotonically_increasing_id()), "groups")
 
-    words = F.filter(F.split(F.translate("text", _UPPER, _LOWER), BETWEEN), lambda w: w != "")
-    own = F.transform(words, lambda w: F.concat(w, F.lit(_END), "lang"))
-    terms = docs.select("lang", "source", own.alias("terms"))
+    terms = docs.select("lang", "source", _terms_by_language().alias("terms"))
     # a term kept in any case: fitting refuses an empty vocabulary
     marker = spark.range(min_documents).select(F.array(F.lit(_END)).alias("terms"))
     counter = CountVectorizer(
@@ -87,7 +97,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     vocabulary = pa.table({
         "number": pa.array(range(len(kept)), pa.int32()),
         "item": [term for term, _, _ in kept],
-        "lang": [lang for _, _, lang in kept],
+        "lang": [bytes.fromhex(lang).decode() for _, _, lang in kept],
     })
     vocabulary = stored(spark.createDataFrame(vocabulary).filter("item != ''"), "vocabulary")
 
