@@ -217,11 +217,13 @@ def likely_links(sets: DataFrame, percent: int) -> DataFrame:
     its other n-grams, cannot make it alike. Sets that share a key with more than BUCKET_SETS
     others are linked to the first of them instead of to each other.
     """
-    beyond = (F.col("size") - F.size("keys")).alias("beyond")
-    tokens = sets.select("set_id", "size", beyond, F.explode("keys").alias("key"))
-    shared = tokens.groupBy("key").agg(F.count("*").alias("sets"), F.min("set_id").alias("first"))
-    shared = stored(shared.filter("sets > 1"), "shared-keys")
-    tokens = tokens.join(broadcast_if_at_most(shared, BROADCAST_ROWS), "key")
+    sets = sets.withColumn("beyond", F.col("size") - F.size("keys"))
+    owner = F.struct("set_id", "size", "beyond")
+    # shuffled once: counting the sets of a key and keeping those of shared keys read the same files
+    tokens = sets.select(F.explode("keys").alias("key"), owner.alias("owner")).repartition("key")
+    shared = tokens.groupBy("key").agg(F.count("*").alias("sets"), F.min("owner").alias("first"))
+    tokens = tokens.join(shared.filter("sets > 1").hint("merge"), "key")
+    tokens = tokens.select("key", "owner.*", "sets", F.col("first.set_id").alias("first"))
     tokens = stored(tokens, "shared-tokens")
     crowded = tokens.filter(F.col("sets") > BUCKET_SETS)
     hidden = crowded.groupBy("set_id").agg(F.count("*").alias("hidden"))
