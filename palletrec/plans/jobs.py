@@ -322,7 +322,7 @@ def reconcile_all(spark: SparkSession, tables_dir: str, store: Store,
                 if fresh:
                     rebuilt.add(name)
     manifest = spark.createDataFrame(
-        [(name, counts[name], run_date, fp, run_store.path(name)) for name, _ in RUN_STEPS],
+        [(name, counts[name], run_date, fp, run_store.current_path(name)) for name, _ in RUN_STEPS],
         "output string, rows bigint, run_date date, fingerprint string, path string")
     store.write(manifest, f"{run}/manifest")
     return store.read(f"{run}/manifest").select("output", "rows")

@@ -1,9 +1,15 @@
 """Where jobs keep their outputs.
 
-A ``Store`` is a folder of Parquet tables.  Writes replace a table whole
-(``overwrite``), and a job reads the table back from storage rather than
-reusing the lazy plan, which cuts lineage: a lost executor re-reads stored
-files instead of recomputing the chain from the raw feeds.
+A ``Store`` is a folder of Parquet tables.  Writes replace a table whole, and a
+job reads the table back from storage rather than reusing the lazy plan, which
+cuts lineage: a lost executor re-reads stored files instead of recomputing the
+chain from the raw feeds.
+
+Each write goes to a new version folder under the table's name, and only then does
+a small pointer file name it.  So results read earlier keep the files they
+stand on while another query replaces the table, and a write that stops half-way
+leaves the current version in place.  Old versions are never removed here; a
+deployment expires them by age once no reader can still need them.
 
 The root comes from, in order: the ``root`` argument, the session setting
 ``spark.palletrec.store``, or a ``palletrec`` folder under the session's
@@ -21,6 +27,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +37,9 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
-STATE_FORMAT = 1
+STATE_FORMAT = 2
+# Under a table's folder: its versions, and a pointer to each complete one.
+VERSIONS, CURRENT = "_versions", "_current"
 
 
 class FeedMissing(RuntimeError):
@@ -92,20 +102,40 @@ class Store:
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace table ``name`` with ``df`` and return it read back."""
-        writer = df.write.mode("overwrite")
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        log.info("stored %s", self.path(name))
+        writer.parquet(self.path(name, VERSIONS, version))
+        self._point(name, version)
+        log.info("stored %s, version %s", self.path(name), version)
         return self.read(name)
 
+    def _files(self, path: str):
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        place = hadoop.Path(path)
+        return place.getFileSystem(self.spark._jsc.hadoopConfiguration()), place
+
+    def _point(self, name: str, version: str) -> None:
+        """Makes a complete version the current one: an empty file named after it."""
+        files, pointer = self._files(self.path(name, CURRENT, version))
+        files.create(pointer, True).close()
+
+    def current_path(self, name: str) -> str:
+        """Folder of the latest complete version; the table's own for one written in place."""
+        files, pointers = self._files(self.path(name, CURRENT))
+        if not files.exists(pointers):
+            return self.path(name)
+        latest = max(status.getPath().getName() for status in files.listStatus(pointers))
+        return self.path(name, VERSIONS, latest)
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a stored table; ``FeedMissing`` when it was never written.
         Partitioned tables pass their ``schema``: one written empty has no
         files to infer it from."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
-            return reader.parquet(self.path(name))
+            return reader.parquet(self.current_path(name))
         except AnalysisException as exc:
             raise FeedMissing(f"stored table {name!r} not found under {self.root}") from exc
 

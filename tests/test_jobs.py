@@ -49,7 +49,7 @@ def test_reconcile_all_is_restartable(spark, store_root):
                      "pool_vs_legacy_by_legacy": 3, "pool_vs_erp_by_pool": 1,
                      "pool_vs_erp_by_erp": 3}
     run = store.path("runs", RUN.isoformat())
-    marks = {p: os.path.getmtime(p) for p in glob.glob(f"{run}/*/_done/*/_SUCCESS")}
+    marks = {p: os.path.getmtime(p) for p in glob.glob(f"{run}/*/_done/*/*/*/_SUCCESS")}
     assert len(marks) == 9
     again = counts(jobs.reconcile_all(spark, folder, store, RUN))
     assert again == first
@@ -69,11 +69,11 @@ def test_reconcile_all_resumes_without_mixing(spark, store_root):
     # and so is every comparison reading it.
     import shutil
     shutil.rmtree(run.path("_done", "clean_legacy"))
-    before = os.path.getmtime(run.path("pool_vs_legacy_by_legacy", "_SUCCESS"))
-    untouched = os.path.getmtime(run.path("pool_vs_erp_by_erp", "_SUCCESS"))
+    before = run.current_path("pool_vs_legacy_by_legacy")
+    untouched = run.current_path("pool_vs_erp_by_erp")
     jobs.reconcile_all(spark, folder, store, RUN)
-    assert os.path.getmtime(run.path("pool_vs_legacy_by_legacy", "_SUCCESS")) > before
-    assert os.path.getmtime(run.path("pool_vs_erp_by_erp", "_SUCCESS")) == untouched
+    assert run.current_path("pool_vs_legacy_by_legacy") > before
+    assert run.current_path("pool_vs_erp_by_erp") == untouched
 
 
 def test_reconcile_all_changed_inputs_never_mix(spark, store_root):
@@ -145,3 +145,25 @@ def test_feed_jobs_store_and_export(spark, store_root):
     assert [r["bill_of_lading"] for r in rows.collect()] == ["00700123"]
     assert read_csv_text(spark, jobs.export_path(store, jobs.EXPORT_NAMES["legacy"],
                                                  RUN)).count() == 3
+
+
+def test_results_outlive_their_replacement(spark, store_root):
+    """A result read earlier stays whole while other queries replace its table."""
+    from palletrec import catalog
+
+    folder = write_tables(spark)
+    feed = catalog.clean_legacy(spark, folder)
+    report = catalog.pool_legacy_report_by_legacy(spark, folder, choice="All")
+    before = feed.count(), report.count()
+    catalog.legacy_report(spark, folder)
+    catalog.pool_legacy_report_by_legacy(spark, folder, choice="N")
+    assert (len(feed.collect()), len(report.collect())) == before
+
+
+def test_a_stopped_write_keeps_the_current_version(spark, store_root):
+    store = Store(spark, store_root)
+    store.write(spark.range(3), "numbers")
+    broken = spark.range(5).selectExpr("id", "raise_error('stopped') AS x")
+    with pytest.raises(Exception, match="stopped"):
+        store.write(broken, "numbers")
+    assert store.read("numbers").count() == 3
