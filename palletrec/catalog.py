@@ -20,6 +20,7 @@ from palletrec.operators import (
     changes,
     compare,
     display,
+    dwell,
     erp,
     filters,
     legacy,
@@ -27,7 +28,7 @@ from palletrec.operators import (
     unbilled,
     weekly,
 )
-from palletrec.plans import jobs, landing
+from palletrec.plans import aliases, cube, jobs, landing, matching
 from palletrec.plans.store import Store
 from palletrec.session import tune
 from palletrec.sources import invoice_history as history
@@ -392,6 +393,28 @@ def reconciliation_changes(spark: SparkSession, tables_dir: str,
                                           _movements(spark, tables_dir), since)
 
 
+def one_to_one_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily order totals of both systems settled against the invoices, each used once."""
+    return matching.one_to_one_matches(
+        _legacy(spark, tables_dir), _erp(spark, tables_dir), _movements(spark, tables_dir),
+        _store(spark, tables_dir))
+
+
+def pallet_dwell_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that pallets stay with each party before they move on."""
+    return dwell.pallet_dwell_time(_movements(spark, tables_dir))
+
+
+def party_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of each party, and the pallets that lack a receiving location for them."""
+    return aliases.party_aliases(_movements(spark, tables_dir), _store(spark, tables_dir))
+
+
+def difference_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legacy-based reconciliation by location, by week, by both and overall."""
+    return cube.difference_cube(_by_legacy(spark, tables_dir), _store(spark, tables_dir))
+
+
 def match_rate_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match summary of the legacy-based reconciliation per location."""
     return audits.match_rate_by_location(_by_legacy(spark, tables_dir))

@@ -34,6 +34,13 @@ EXPORT_NAMES = {
     "erp": "erp-data",
     "pool": "pool-data",
 }
+# The keys that each feed is summed by, in which its exports are sorted.
+EXPORT_ORDER = {
+    "legacy": legacy.LEGACY_KEYS,
+    "erp": erp.ERP_KEYS,
+    "pool": ["customer_po_number", "bill_of_lading", "ship_location", "sender_name",
+             "receipt_location", "receiver_name"],
+}
 
 
 def export_path(store: Store, name: str, run_date: dt.date) -> str:
@@ -48,7 +55,8 @@ def legacy_job(spark: SparkSession, tables_dir: str, store: Store,
     cleaned = legacy.clean_legacy(tables.legacy_extract(spark, tables_dir))
     stored = store.write(cleaned, "clean_legacy")
     if run_date is not None:
-        write_csv(stored, export_path(store, EXPORT_NAMES["legacy"], run_date))
+        write_csv(stored, export_path(store, EXPORT_NAMES["legacy"], run_date),
+                  EXPORT_ORDER["legacy"])
     return stored
 
 
@@ -63,7 +71,8 @@ def erp_job(spark: SparkSession, tables_dir: str, store: Store,
     stored = store.write(groups.where(F.col("plt_qty").isNotNull())
                          .select(*erp.CLEAN_ERP_COLUMNS), "clean_erp")
     if run_date is not None:
-        write_csv(stored, export_path(store, EXPORT_NAMES["erp"], run_date))
+        write_csv(stored, export_path(store, EXPORT_NAMES["erp"], run_date),
+                  EXPORT_ORDER["erp"])
     return stored
 
 
@@ -96,7 +105,7 @@ def pool_job(spark: SparkSession, tables_dir: str, store: Store,
     movements = tables.pool_movements(spark, tables_dir)
     store.write(pool.fanout_audit(movements, rmap), "fanout_audit")
     if run_date is not None:
-        write_csv(wide, export_path(store, EXPORT_NAMES["pool"], run_date))
+        write_csv(wide, export_path(store, EXPORT_NAMES["pool"], run_date), EXPORT_ORDER["pool"])
     return narrow
 
 
@@ -160,14 +169,20 @@ REPORT_EXPORTS = {
 }
 
 
+def export_report(store: Store, report: str, rows: DataFrame, run_date: dt.date) -> int:
+    """Export a report, sorted by the keys of the feed it is based on; rows written."""
+    base = report.rpartition("_")[2]
+    order = [f"{key}_{base}" for key in EXPORT_ORDER[base]]
+    return write_csv(rows, export_path(store, REPORT_EXPORTS[report], run_date), order)
+
+
 def report_job(store: Store, report: str, choice: str = filters.ALL,
                run_date: dt.date | None = None) -> DataFrame:
     """Build one report, store it and return it; with a run date also export
     it, filtered by its Match choice only."""
     rows = store.write(REPORTS[report](store), f"reports/{report}")
     if run_date is not None:
-        write_csv(filters.filter_match(rows, choice),
-                  export_path(store, REPORT_EXPORTS[report], run_date))
+        export_report(store, report, filters.filter_match(rows, choice), run_date)
     return rows
 
 
@@ -209,7 +224,8 @@ def export_cleaned_feeds(spark: SparkSession, tables_dir: str, store: Store,
         "erp": erp_job(spark, tables_dir, store),
         "pool": pool_wide_job(spark, tables_dir, store),
     }
-    counts = [(feed, write_csv(rows, export_path(store, EXPORT_NAMES[feed], run_date)))
+    counts = [(feed, write_csv(rows, export_path(store, EXPORT_NAMES[feed], run_date),
+                               EXPORT_ORDER[feed]))
               for feed, rows in feeds.items()]
     return spark.createDataFrame(counts, "feed string, rows bigint")
 
@@ -225,7 +241,7 @@ def export_reconciliations(spark: SparkSession, tables_dir: str, store: Store,
     counts = []
     for name, build in REPORTS.items():
         rows = filters.filter_match(build(store), choices.get(name, filters.ALL))
-        counts.append((name, write_csv(rows, export_path(store, REPORT_EXPORTS[name], run_date))))
+        counts.append((name, export_report(store, name, rows, run_date)))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 

@@ -19,6 +19,17 @@ def test_awkward_text_survives(spark, tmp_path):
     assert back == {str(i): name for i, name in enumerate(names)}
 
 
+def test_exports_are_sorted_across_their_files(spark, tmp_path):
+    days = [dt.date(2024, 3, 1 + i * 7 % 30) for i in range(30)]
+    rows = [(day, str(n), 1.0) for day in [*days, None] for n in (2, 1)]
+    df = spark.createDataFrame(rows, "day date, bill string, qty double").repartition(6)
+    write_csv(df, str(tmp_path / "out"), ["no such column", "day", "bill"])
+    lines = [line for part in sorted((tmp_path / "out").glob("part-*.csv"))
+             for line in part.read_text().splitlines()[1:]]
+    dated = [line for line in lines if not line.startswith('"NA"')]
+    assert len(lines) == 62 and dated == sorted(dated) and lines[:60] == dated
+
+
 def test_lines_of_any_length(spark):
     fields = [f"f{i}" for i in range(100)]
     fields[3], fields[70], fields[99] = "a, b", 'say "x"', ""
