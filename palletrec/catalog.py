@@ -34,6 +34,7 @@ from palletrec.session import tune
 from palletrec.sources import invoice_history as history
 from palletrec.sources import invoice_text as inv
 from palletrec.sources import layout, tables
+from palletrec.streaming import deltas
 from palletrec.streaming import invoices as streams
 
 
@@ -600,3 +601,10 @@ def reconcile_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = streams.table_source(tables_dir)
     rows = streams.reconcile_stream(spark, source, tables_dir, _store(spark, tables_dir))
     return rows.select(*FILTER_MATCH_COLUMNS)
+
+
+def reconciliation_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills that each arriving invoice delivery settled or upset."""
+    source = streams.table_source(tables_dir, "invoice_files")
+    return deltas.reconciliation_deltas(spark, source, _legacy(spark, tables_dir),
+                                        _store(spark, tables_dir))
