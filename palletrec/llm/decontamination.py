@@ -119,16 +119,14 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     items = items.groupBy("doc").agg(
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")
     )
-    marks = hits.join(items, "doc").select(
-        F.col("doc.doc_id").alias("_id"), F.col("doc.text").alias("_text"), "n_hit", "item_ids"
-    )
-    docs = docs.drop(*new)
+    marks = hits.join(items, "doc")
     n_words = F.coalesce(F.regexp_count("text", F.lit(CASED_WORD)), F.lit(0)).cast("long")
-    docs = docs.withColumns({"n_words": n_words, "_hash": F.xxhash64("text")})
-    same = docs["doc_id"].eqNullSafe(marks["_id"]) & (docs["_hash"] == marks["_text"])
-    n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    item_ids = F.coalesce("item_ids", F.array().cast("array<string>"))
-    joined = docs.join(marks, same, "left").drop("_id", "_text", "_hash")
-    return joined.withColumns({"n_hit": n_hit, "item_ids": item_ids}).withColumns(
-        {"n_items": F.size("item_ids").cast("long"), "contaminated": F.col("n_hit") > 0}
+    docs = docs.drop(*new).withColumn("n_words", n_words)
+    same = docs["doc_id"].eqNullSafe(marks["doc.doc_id"]) & (F.xxhash64(docs["text"]) == marks["doc.text"])
+    n_hit = F.coalesce(marks["n_hit"], F.lit(0)).cast("long")
+    item_ids = F.coalesce(marks["item_ids"], F.array().cast("array<string>"))
+    return docs.join(marks, same, "left").select(
+        *[docs[f"`{c}`"] for c in docs.columns],
+        n_hit.alias("n_hit"), F.size(item_ids).cast("long").alias("n_items"),
+        item_ids.alias("item_ids"), (n_hit > 0).alias("contaminated"),
     )

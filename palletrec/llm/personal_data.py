@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from palletrec.llm.boosted_trees import TOP, BoostedTrees
-from palletrec.llm.shared import annotate, slices
+from palletrec.llm.shared import annotate, packed, slices, unpacked
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 
@@ -54,6 +54,9 @@ SAMPLE = 2000
 #: Share of right ones that selected proposals must reach on texts kept aside.
 PRECISION = 0.95
 
+#: Numbers that describe a proposal to the trees.
+FEATURES = 23
+
 Span = tuple[int, int, int]
 
 
@@ -130,6 +133,16 @@ def beyond(text: str, spans: list[Span], strict: list[Span]) -> list[Span]:
     return found
 
 
+def valid_digits(kind: int, span: str) -> bool:
+    """Whether the digits of a span could be of its kind: check sum, count and size of numbers."""
+    digits = re.sub("[^0-9]", "", span)
+    if KINDS[kind] == "card":
+        return 12 <= len(digits) <= 19 and luhn(digits)
+    if KINDS[kind] == "phone":
+        return 9 <= len(digits) <= 15
+    return KINDS[kind] != "ip" or all(int(n[:4]) < 256 for n in re.findall("[0-9]+", span))
+
+
 def features(text: str, spans: list[Span]) -> np.ndarray:
     """Shape of each span and of what stands around it, as small counts and flags."""
     rows = []
@@ -148,8 +161,9 @@ def features(text: str, spans: list[Span]) -> np.ndarray:
             bool(HINTS[KINDS[kind]].search(before)) if KINDS[kind] != "secret" else 0,
             before[-1:].isspace() or not before, before[-1:] in tuple("\"'(=:<"),
             after[:1].isspace() or not after, after[:1] in tuple("\"').,;>"),
+            valid_digits(kind, span), span[:1] == "+",
         ])
-    return np.array(rows, np.int64).reshape(len(rows), 21)
+    return np.array(rows, np.int64).reshape(len(rows), FEATURES)
 
 
 def labels(text: str, spans: list[Span], strict: list[Span]) -> list[bool]:
@@ -214,10 +228,10 @@ class Examples:
 
         Every fourth row of each kind and label is kept aside.
         """
-        x, y, weights, aside = [np.zeros((0, 21), np.int64)], [], [], []
+        x, y, weights, aside = [np.zeros((0, FEATURES), np.int64)], [], [], []
         for group, kept in self.kept.items():
             rows = [kept[r] for r in sorted(kept)[:SAMPLE]]
-            x.append(np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), 21))
+            x.append(np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), FEATURES))
             y += [float(group[1])] * len(rows)
             weights += [self.seen[group] / max(1, len(rows))] * len(rows)
             aside += [i % 4 == 3 for i in range(len(rows))]
@@ -255,17 +269,13 @@ class Detector:
         ])
 
     def find(self, text: str) -> tuple[list[Span], list[Span]]:
-        """Certain spans, and besides them those that are right by rule or that the trees select."""
+        """Certain spans, and besides them those that the trees select."""
         strict = certain(text)
         others = beyond(text, proposals(text), strict)
         if not others:
             return strict, []
         chances = self.trees.predict(features(text, others))
-        rights = labels(text, others, strict)
-        return strict, [
-            s for s, chance, right in zip(others, chances, rights, strict=True)
-            if right or chance >= self.limits[s[1]]
-        ]
+        return strict, [s for s, chance in zip(others, chances, strict=True) if chance >= self.limits[s[1]]]
 
 
 def threshold(chances: np.ndarray, right: np.ndarray, weights: np.ndarray) -> float:
@@ -317,7 +327,7 @@ def redact(docs: DataFrame) -> DataFrame:
     Columns stay as they are but for text and, if present, its length n_chars. Overlapping spans
     are replaced together, under the kind of the first.
     """
-    found = find_personal_data(docs)
+    found = find_personal_data(packed(docs))
     spans = F.array_sort(
         F.transform(F.concat("certain", "selected"), lambda s: F.struct(s["start"], s["end"], s["kind"]))
     )
@@ -333,7 +343,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
     whole = F.aggregate(spans, start, add, lambda d: F.concat(d["text"], F.substr("text", d["at"] + 1)))
     text = F.when(F.size(spans) > 0, whole).otherwise(F.col("text"))
-    out = found.withColumn("text", text)
+    out = unpacked(found.withColumn("text", text), docs)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    return out

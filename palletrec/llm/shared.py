@@ -126,3 +126,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(picked, "doc_id")
     rows = texts.select("doc_id", "text", label).limit(per_class * len(classes)).collect()
     return [(r[1], r[2]) for r in sorted(rows)]
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns as one, so that no name clashes with those an operator adds."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from packed rows."""
+    own = ("doc_id", "text")
+    return rows.select(*[c if c in own else F.col(f"others.`{c}`").alias(c) for c in docs.columns])
