@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from palletrec.llm.shared import broadcast_if_at_most, stored
 
-#: Runs of digits, letters a-z and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words: ASCII other than digits and a-z.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The same before capitals are lowered.
-CASED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+CASED_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Words in a shingle, the token of the join.
@@ -23,7 +23,7 @@ BROADCAST_ROWS = 500_000
 
 def words(text: Column) -> Column:
     """Words of a text with A-Z lowered; none for null."""
-    found = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
+    found = F.array_remove(F.split(F.translate(text, UPPER, LOWER), BETWEEN), "")
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
@@ -120,13 +120,17 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")
     )
     marks = hits.join(items, "doc")
-    n_words = F.coalesce(F.regexp_count("text", F.lit(CASED_WORD)), F.lit(0)).cast("long")
-    docs = docs.drop(*new).withColumn("n_words", n_words)
-    same = docs["doc_id"].eqNullSafe(marks["doc.doc_id"]) & (F.xxhash64(docs["text"]) == marks["doc.text"])
+    n_words = F.when(F.col("text").isNull(), 0).otherwise(
+        F.size(F.array_remove(F.split("text", CASED_BETWEEN), ""))).cast("long")
+    docs = docs.drop(*new)
+    kept, digest = [*docs.columns, "n_words"], max(docs.columns, key=len) + "_digest"  # a free name
+    # worked out before the join, which needs no text then
+    docs = docs.withColumns({"n_words": n_words, digest: F.xxhash64("text")})
+    same = docs["doc_id"].eqNullSafe(marks["doc.doc_id"]) & (docs[f"`{digest}`"] == marks["doc.text"])
     n_hit = F.coalesce(marks["n_hit"], F.lit(0)).cast("long")
     item_ids = F.coalesce(marks["item_ids"], F.array().cast("array<string>"))
     return docs.join(marks, same, "left").select(
-        *[docs[f"`{c}`"] for c in docs.columns],
+        *[docs[f"`{c}`"] for c in kept],
         n_hit.alias("n_hit"), F.size(item_ids).cast("long").alias("n_items"),
         item_ids.alias("item_ids"), (n_hit > 0).alias("contaminated"),
     )
