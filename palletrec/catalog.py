@@ -28,7 +28,7 @@ from palletrec.operators import (
     unbilled,
     weekly,
 )
-from palletrec.plans import aliases, cube, jobs, landing, matching
+from palletrec.plans import aliases, cube, invoice_audit, jobs, landing, matching
 from palletrec.plans.store import Store
 from palletrec.session import tune
 from palletrec.sources import invoice_history as history
@@ -184,6 +184,18 @@ def invoice_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.invoice_restatements(_text(spark, tables_dir).unionByName(archive))
 
 
+def pallet_days_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pallet days that each invoice charges rent for, recomputed from its lines."""
+    return invoice_audit.pallet_days_check(tables.invoice_files(spark, tables_dir))
+
+
+def audit_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What speaks against paying each invoice; the lines to dispute are stored."""
+    return invoice_audit.audit_invoices(
+        tables.invoice_files(spark, tables_dir), _legacy(spark, tables_dir),
+        _erp(spark, tables_dir), _store(spark, tables_dir))
+
+
 # ------------------------------------------------------------ sums and feeds
 
 def sum_lenient_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:

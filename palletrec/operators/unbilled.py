@@ -97,23 +97,44 @@ def suggest_bill_matches(legacy: DataFrame, movements: DataFrame,
     )
 
 
+def _with_keys(lines: DataFrame) -> DataFrame:
+    """Invoice lines with pallets, PO and bill key; ``_known_key`` is NULL where a part is missing."""
+    whole = F.col("_location").isNotNull() & F.col("_bill").isNotNull()
+    return _reference_parts(lines).withColumns({
+        "bill_of_lading": F.col("_key"),
+        "customer_po_number": po_of_line(),
+        "plt_qty": plain_number("quantity"),
+        "_known_key": F.when(whole, F.col("_key")),
+    })
+
+
+def _order_keys(legacy: DataFrame, erp: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct bill keys of the legacy system and customer POs of the erp."""
+    bills = pad_legacy_keys(legacy).select(F.col("bill_key").alias("_known_key")).distinct()
+    return bills, po_fallback_erp(erp).select("customer_po_number").dropna().distinct()
+
+
 def unexplained_movements(movements: DataFrame, legacy: DataFrame, erp: DataFrame) -> DataFrame:
     """Invoice lines, repeats included, that neither order system knows.
 
     The legacy system knows a line by its bill key, the erp by its customer PO. A missing
     PO, or a key with a missing part, is known to nobody. Both key lists are made distinct
     before their joins; lines found by bill don't reach the second one."""
-    lines = _reference_parts(movements).select(
-        "umi", "source_file", "line_no", "landed_at", "transaction_type",
-        F.col("_key").alias("bill_of_lading"),
-        po_of_line().alias("customer_po_number"),
-        plain_number("quantity").alias("plt_qty"),
-        F.when(F.col("_location").isNotNull() & F.col("_bill").isNotNull(), F.col("_key"))
-        .alias("_known_key"),
-    )
-    bills = pad_legacy_keys(legacy).select(F.col("bill_key").alias("_known_key")).distinct()
-    orders = po_fallback_erp(erp).select("customer_po_number").dropna().distinct()
-    unknown = lines.join(bills, "_known_key", "left_anti").drop("_known_key")
+    bills, orders = _order_keys(legacy, erp)
+    unknown = _with_keys(movements).join(bills, "_known_key", "left_anti")
     return unknown.join(orders, "customer_po_number", "left_anti").select(
         "umi", "source_file", "line_no", "landed_at", "transaction_type", "bill_of_lading",
         "customer_po_number", "plt_qty")
+
+
+def mark_known_lines(lines: DataFrame, legacy: DataFrame, erp: DataFrame) -> DataFrame:
+    """All ``lines`` with their keys and pallets, and whether an order system knows them.
+
+    ``known`` is false for exactly the lines that ``unexplained_movements`` would list."""
+    bills, orders = _order_keys(legacy, erp)
+    marked = (_with_keys(lines)
+              .join(bills.withColumn("_by_bill", F.lit(True)), "_known_key", "left")
+              .join(orders.withColumn("_by_order", F.lit(True)), "customer_po_number", "left"))
+    known = F.coalesce("_by_bill", "_by_order", F.lit(False))
+    return marked.withColumn("known", known).drop(
+        "_location", "_bill", "_key", "_known_key", "_by_bill", "_by_order")

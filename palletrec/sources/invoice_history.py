@@ -20,7 +20,8 @@ ACCOUNT_LINE, NUMBER_LINE, PERIOD_LINE = 4, 5, 7
 
 
 def invoice_preambles(text: DataFrame) -> DataFrame:
-    """One row per delivery: account, invoice number, period, product and balances.
+    """One row per delivery: account, invoice number, period, product, balances and the
+    pallet days charged.
 
     What is missing or unreadable is NULL. Each line of interest is picked while
     grouping, so only one short row per delivery and task is shuffled."""
@@ -46,6 +47,7 @@ def invoice_preambles(text: DataFrame) -> DataFrame:
         field("_balance", 2).alias("product_code"),
         plain_number(field("_balance", 3)).alias("opening_balance"),
         plain_number(field("_balance", 4)).alias("closing_balance"),
+        plain_number(F.regexp_replace(field("_balance", 5), r"\.$", "")).alias("charged_days"),
     )
 
 

@@ -15,7 +15,7 @@ from palletrec.operators import (
     pool_sql,
     unbilled_sql,
 )
-from palletrec.plans import jobs_sql
+from palletrec.plans import invoice_audit_sql, jobs_sql
 from palletrec.sources import history_sql, sources_sql
 from palletrec.streaming import streaming_sql
 
@@ -118,6 +118,8 @@ CASES = [
      changes_sql.RECONCILIATION_CHANGES_SQL),
     ("account_statement", catalog.account_statement, history_sql.ACCOUNT_STATEMENT_SQL),
     ("invoice_restatements", catalog.invoice_restatements, history_sql.INVOICE_RESTATEMENTS_SQL),
+    ("pallet_days_check", catalog.pallet_days_check, invoice_audit_sql.PALLET_DAYS_CHECK_SQL),
+    ("audit_invoices", catalog.audit_invoices, invoice_audit_sql.AUDIT_INVOICES_SQL),
 ]
 
 TABLES = ["pool_movements", "invoice_text", "invoice_archive", "invoice_files", "legacy_extract",
