@@ -1,7 +1,8 @@
 """Toxic texts by a string-kernel support vector machine.
 
 Two words are alike when they share subsequences of four letters, gaps allowed:
-``idxiot`` still shares most of ``idiot``. Signs inside a word are dropped, and letters
+``idxiot`` still shares most of ``idiot``. The blanks around a word count as letters, which
+marks its start and end and lets words of two letters count. Signs inside a word are dropped, and letters
 written apart are joined, before words are compared. The kernel is approximated from
 landmark words (Nystroem), on which a linear machine is trained. As the subsequences of
 four letters are few enough to list, the landmarks' weights fold into one table, and scoring a
@@ -38,17 +39,17 @@ _SPACE, _SIGN = 0, 255
 
 
 def _letter_codes() -> np.ndarray:
-    """Code of each character up to U+024F: a-z without accents 1-26, others 27-30."""
-    codes = np.full(0x251, _SIGN, np.uint8)
-    for point in range(0x250):
+    """Code of each character up to U+FFFF: a-z without accents 1-26, digits and other Latin
+    letters 27-30, letters of other scripts any of 1-30 by their number."""
+    codes = np.full(0x10000, _SIGN, np.uint8)
+    for point in range(0x10000):
         letter = unicodedata.normalize("NFD", chr(point))[0].lower()
         if "a" <= letter <= "z":
             codes[point] = ord(letter) - 96
         elif chr(point).isalnum():
-            codes[point] = 27 + point % 4
+            codes[point] = 27 + point % 4 if point < 0x250 else 1 + ord(letter[0]) % 30
         elif chr(point).isspace():
             codes[point] = _SPACE
-    codes[0x250] = 30
     return codes
 
 
@@ -60,7 +61,7 @@ class Words:
 
     def __init__(self, texts: list[str]):
         joined = "\n".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass")
-        codes = LETTERS[np.minimum(np.frombuffer(joined, "<u4"), 0x250)]
+        codes = LETTERS[np.minimum(np.frombuffer(joined, "<u4"), 0xFFFF)]
         ends = np.cumsum([len(t) + 1 for t in texts])
         ends = np.cumsum(codes != _SIGN)[ends] - 1 if texts else ends
         codes = codes[codes != _SIGN]
@@ -73,7 +74,7 @@ class Words:
         self.codes = np.append(codes[keep], np.zeros(SPAN, np.uint8)).astype(np.int32)
         ends = np.cumsum(keep)[ends] - 1 if texts else ends
         spaces = np.flatnonzero(self.codes[: len(self.codes) - SPAN] == _SPACE)
-        # a word begins with the space before it, which counts as its first letter
+        # a word begins with the space before it; the one after it is its last letter
         self.starts = spaces[:-1]
         self.lengths = np.diff(spaces)
         self.word = np.cumsum(self.codes == _SPACE) - 1
@@ -85,12 +86,14 @@ class Words:
         for a, b, c in OFFSETS:
             feature = codes[:n] << 15 | codes[a : n + a] << 10 | codes[b : n + b] << 5
             feature |= codes[c : n + c]
-            inside = self.word[:n] == self.word[c : n + c]
+            later = self.word[c : n + c] - self.word[:n]
+            inside = (later == 0) | (later == 1) & (codes[c : n + c] == _SPACE)
             yield feature, inside, DECAY ** (c + 1)
 
     def size(self) -> np.ndarray:
         """What a word's likenesses are divided by, from its number of subsequences."""
-        squares = sum(DECAY ** (2 * c + 2) * np.maximum(self.lengths - c, 0) for *_, c in OFFSETS)
+        ends = self.lengths + 1
+        squares = sum(DECAY ** (2 * c + 2) * np.maximum(ends - c, 0) for *_, c in OFFSETS)
         return np.sqrt(1e-3 + squares)
 
     def scores(self, table: np.ndarray) -> np.ndarray:
@@ -103,9 +106,9 @@ class Words:
     def highest(self, table: np.ndarray, count: int = 1) -> np.ndarray:
         """The highest weights of ``count`` unlike words in each text (row).
 
-        They are 0 at least, and for words of fewer than four letters.
+        They are 0 at least, and for single letters.
         """
-        scores = np.where(self.lengths > 4, np.maximum(self.scores(table), 0), 0)
+        scores = np.where(self.lengths > 2, np.maximum(self.scores(table), 0), 0)
         found = np.zeros((len(self.first_word), count))
         words = np.diff(np.append(self.first_word, len(scores)))
         for i in range(count if len(found) else 0):
@@ -151,8 +154,8 @@ class Landmarks:
 
 
 def word_parts(word: str) -> set[str]:
-    """Every four letters in a row, the space before the word included."""
-    return {f" {word}"[i : i + 4] for i in range(len(word) - 2)}
+    """Every four letters in a row, the space before the word included; short words whole."""
+    return {f" {word}"[i : i + 4] for i in range(len(word) - 2)} or {f" {word} "}
 
 
 def insert_letter(word: str, random: np.random.Generator) -> str:

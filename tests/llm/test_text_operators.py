@@ -209,3 +209,14 @@ def test_classifiers_on_held_out_rows(spark):
     found = {r["doc_id"]: r["lang_pred"] for r in identify_language(docs).collect()}
     assert all(found[i] == k for i, _, k in rows) and found[900] == found[901] == "und"
     assert set(r["toxicity"] for r in score_toxicity(docs, labels.limit(0)).collect()) != {None}
+
+
+def test_toxicity_knows_short_words_and_other_scripts(spark):
+    """Made-up texts, whose insults are words of two or three letters, or not Latin."""
+    harmless = ["the house is red", "\u0434\u043e\u043c \u0441\u0442\u043e\u0438\u0442 \u0437\u0434\u0435\u0441\u044c", "we met at noon"]
+    insults = ["zug", "qx", "\u0434\u0443\u0440\u0430\u043a"]
+    rows = [(i, f"{harmless[i % 3]} {insults[i // 2 % 3] if i % 2 else ''}") for i in range(180)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    scores = {r["doc_id"]: r["toxicity"] for r in score_toxicity(docs, labels).collect()}
+    assert all((scores[i] >= 0.5) == i % 2 for i, _ in rows)
