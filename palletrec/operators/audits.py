@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from palletrec.functions.text import PLAIN_DECIMAL as _PLAIN
 from palletrec.functions.text import clean_text as clean_text_col
+from palletrec.operators.compare import pool_vs_legacy_by_legacy
+from palletrec.operators.pool import WidePool
 
 # Relative standard deviation of the distinct-count sketch (1%), well inside
 # the 5% tolerance promised to planners.
@@ -265,15 +267,16 @@ def weekly_pallet_flow(movements: DataFrame) -> DataFrame:
     return out.withColumn("net_pallets", F.col("pallets_received") - F.col("pallets_sent"))
 
 
-def differences_from_late_notifications(report: DataFrame, movements: DataFrame,
+def differences_from_late_notifications(legacy: DataFrame, wide: DataFrame | WidePool,
+                                        movements: DataFrame,
                                         after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Differing rows of the legacy-based reconciliation, each with the
     number of late-notified invoice lines (and their pallets) carrying its
     bill key: a difference with late lines behind it is likely a timing
     difference rather than a missing shipment.
 
-    Late lines are reduced to one row per bill key (combined map-side) before
-    the join, so a key shared by many late lines costs one row."""
+    Late lines are reduced to one row per bill key (combined map-side) and
+    joined to the legacy rows, before these are repeated per invoice partner."""
     from palletrec.functions.text import (
         key_part,
         pad_left,
@@ -291,11 +294,10 @@ def differences_from_late_notifications(report: DataFrame, movements: DataFrame,
     per_key = per_key.groupBy("_key").agg(
         F.count(F.lit(1)).alias("late_lines"),
         F.coalesce(F.sum("_qty"), F.lit(0.0)).alias("late_pallets"))
-    differing = report.where(F.col("match") == "N").select(
+    shipped = legacy.join(per_key, legacy["bill_of_lading"] == per_key["_key"], "left").drop("_key")
+    report = pool_vs_legacy_by_legacy(shipped, wide)
+    return report.where(F.col("match") == "N").select(
         "bill_of_lading_legacy", "ship_location_legacy", "ship_date_legacy", "plt_qty_legacy",
-        "bill_of_lading_pool", "plt_qty_pool", "qty_difference")
-    out = differing.join(per_key, differing["bill_of_lading_legacy"] == per_key["_key"], "left")
-    return out.select(
-        *differing.columns,
-        F.coalesce("late_lines", F.lit(0)).alias("late_lines"),
-        F.coalesce("late_pallets", F.lit(0.0)).alias("late_pallets"))
+        "bill_of_lading_pool", "plt_qty_pool", "qty_difference",
+        F.coalesce("late_lines_legacy", F.lit(0)).alias("late_lines"),
+        F.coalesce("late_pallets_legacy", F.lit(0.0)).alias("late_pallets"))

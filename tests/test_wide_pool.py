@@ -3,8 +3,9 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
-from palletrec.operators import compare, pool
+from palletrec.operators import audits, compare, pool
 from palletrec.sources import csv_export
 
 from tests.helpers import as_set, pool_table
@@ -55,3 +56,17 @@ def test_large_exports_are_sorted_and_compressed(movements, tmp_path, small):
     keys = [(bill, name == '"NA"', name, float(at.strip('"')))
             for _, _, at, name, _, bill, _ in lines]
     assert len(keys) == written == 17 and keys == sorted(keys)
+
+
+def test_late_lines_are_counted_once_per_legacy_row(spark, movements):
+    """Made-up dates: every line is notified a month late; the bill has two partners."""
+    late = movements.withColumns({"movement_date": F.lit("01.03.2024"),
+                                  "date_of_notification": F.lit("01.04.2024")})
+    legacy = spark.createDataFrame(
+        [("208", "1", "20800001", None, 1.0), ("9", "2", "00900009", None, 1.0)],
+        "ship_location string, order_number string, bill_of_lading string, ship_date date, "
+        "plt_qty double")
+    parts = pool.wide_pool(movements, pool.receipt_map(movements), small=True)
+    rows = audits.differences_from_late_notifications(legacy, parts, late).collect()
+    found = sorted((r["bill_of_lading_legacy"], r["late_lines"], r["late_pallets"]) for r in rows)
+    assert found == [("00900009", 0, 0.0)] + 5 * [("20800001", 2, 6.0)]
