@@ -4,14 +4,17 @@ import hashlib
 import os
 import re
 import struct
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies
-from palletrec.llm import catalog, near_copies
+from palletrec.llm import catalog, near_copies, shared, toxicity
 from palletrec.llm import components as components_module
 from palletrec.llm.binary_search import nearest_codes, nearest_vectors
 from palletrec.llm.bpe_transducer import encode_documents, sufficient_lookahead, transducer
@@ -220,3 +223,15 @@ def test_toxicity_knows_short_words_and_other_scripts(spark):
     labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
     scores = {r["doc_id"]: r["toxicity"] for r in score_toxicity(docs, labels).collect()}
     assert all((scores[i] >= 0.5) == i % 2 for i, _ in rows)
+
+
+def test_scoring_a_slice_of_text_takes_bounded_memory():
+    """Tasks of one executor score at the same time, beside its heap."""
+    texts = pa.RecordBatch.from_pydict({"text": ["words that nobody minds " * 170] * 2048})
+    model = toxicity.Model(np.zeros(1 << 20, np.float32), np.zeros(toxicity.WORST), 0.0)
+    first = next(shared.slices(texts)).column("text").to_pylist()
+    tracemalloc.start()
+    model.score(first)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20
