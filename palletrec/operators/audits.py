@@ -102,14 +102,31 @@ def bill_key_fanout(legacy: DataFrame, wide: DataFrame) -> DataFrame:
     return both.where(F.col("pairs") >= 2).select("bill_of_lading", "legacy_rows", "pool_rows", "pairs")
 
 
+def _repeats(report: DataFrame) -> F.Column:
+    """Rows that a row of a report stands for: more than one over a counted pool feed."""
+    return F.col("repeats") if "repeats" in report.columns else F.lit(1)
+
+
+def _rows(report: DataFrame, condition: F.Column | None = None) -> F.Column:
+    """Number of report rows, or of those that meet a condition."""
+    repeats = _repeats(report)
+    counted = repeats if condition is None else F.when(condition, repeats)
+    return F.coalesce(F.sum(counted), F.lit(0)).cast("bigint")
+
+
+def _total(report: DataFrame, value: F.Column) -> F.Column:
+    """Sum of a value over the report rows, 0 if there is none."""
+    return F.coalesce(F.sum(value * _repeats(report)), F.lit(0.0))
+
+
 def match_rate_by_location(report: DataFrame) -> DataFrame:
     """Matched, differing and unpartnered rows and pallets per legacy location."""
     return report.groupBy("ship_location_legacy").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("match") == "Y", 1)).alias("matched"),
-        F.count(F.when(F.col("match") == "N", 1)).alias("differing"),
-        F.count(F.when(F.col("bill_of_lading_pool").isNull(), 1)).alias("unpartnered"),
-        F.coalesce(F.sum(F.abs("qty_difference")), F.lit(0.0)).alias("abs_difference"),
+        _rows(report).alias("rows"),
+        _rows(report, F.col("match") == "Y").alias("matched"),
+        _rows(report, F.col("match") == "N").alias("differing"),
+        _rows(report, F.col("bill_of_lading_pool").isNull()).alias("unpartnered"),
+        _total(report, F.abs("qty_difference")).alias("abs_difference"),
     )
 
 
@@ -119,13 +136,17 @@ def largest_differences(report: DataFrame, top: int = TOP_DIFFERENCES) -> DataFr
 
     The threshold is a scalar subquery over a distributed top-k (each task
     keeps its own ``top`` candidates), then a plain filter -- no global sort
-    of the report and no single-task window."""
+    of the report and no single-task window.  Rows that stand for several
+    count as often for the threshold, and are repeated once they are kept."""
     with_abs = report.withColumn("abs_difference", F.abs("qty_difference"))
-    threshold = (
-        with_abs.select("abs_difference").orderBy(F.desc("abs_difference")).limit(top)
-        .agg(F.min("abs_difference"))
-    )
+    largest = F.desc("abs_difference")
+    repeats = _repeats(report).cast("int")
+    candidates = with_abs.select("abs_difference", repeats.alias("_n")).orderBy(largest).limit(top)
+    each = candidates.select(
+        "abs_difference", F.explode(F.sequence(F.lit(1), F.least("_n", F.lit(top)))))
+    threshold = each.orderBy(largest).limit(top).agg(F.min("abs_difference"))
     kept = with_abs.where(F.col("abs_difference") >= threshold.scalar())
+    kept = kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), repeats)))
     return kept.select("bill_of_lading_legacy", "ship_location_legacy", "ship_date_legacy",
                        "plt_qty_legacy", "bill_of_lading_pool", "plt_qty_pool",
                        "qty_difference", "abs_difference")
@@ -205,11 +226,11 @@ def erp_match_rate_by_location(report: DataFrame) -> DataFrame:
     reconciliation per erp plant.  A pool partner always carries a receipt
     location (missing ones are 0), so a NULL one marks an unpartnered row."""
     return report.groupBy("ship_location_erp").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("match") == "Y", 1)).alias("matched"),
-        F.count(F.when(F.col("match") == "N", 1)).alias("differing"),
-        F.count(F.when(F.col("receipt_location_pool").isNull(), 1)).alias("unpartnered"),
-        F.coalesce(F.sum(F.abs("qty_difference")), F.lit(0.0)).alias("abs_difference"),
+        _rows(report).alias("rows"),
+        _rows(report, F.col("match") == "Y").alias("matched"),
+        _rows(report, F.col("match") == "N").alias("differing"),
+        _rows(report, F.col("receipt_location_pool").isNull()).alias("unpartnered"),
+        _total(report, F.abs("qty_difference")).alias("abs_difference"),
     )
 
 
@@ -222,12 +243,12 @@ def reconciliation_summary(reports: dict[str, DataFrame]) -> DataFrame:
         other = "plt_qty_erp" if "plt_qty_erp" in report.columns else "plt_qty_legacy"
         parts.append(report.agg(
             F.lit(name).alias("report"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("match") == "Y", 1)).alias("matched"),
-            F.count(F.when(F.col("match") == "N", 1)).alias("differing"),
-            F.coalesce(F.sum("plt_qty_pool"), F.lit(0.0)).alias("pool_pallets"),
-            F.coalesce(F.sum(other), F.lit(0.0)).alias("other_pallets"),
-            F.coalesce(F.sum(F.abs("qty_difference")), F.lit(0.0)).alias("abs_difference"),
+            _rows(report).alias("rows"),
+            _rows(report, F.col("match") == "Y").alias("matched"),
+            _rows(report, F.col("match") == "N").alias("differing"),
+            _total(report, F.col("plt_qty_pool")).alias("pool_pallets"),
+            _total(report, F.col(other)).alias("other_pallets"),
+            _total(report, F.abs("qty_difference")).alias("abs_difference"),
         ))
     out = parts[0]
     for p in parts[1:]:

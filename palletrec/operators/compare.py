@@ -35,8 +35,7 @@ from palletrec.operators.pool import WidePool
 LEGACY_REPORT_BY_POOL = ["ship_location_pool", "sender_name_pool", "receipt_location_pool",
                          "receiver_name_pool", "customer_po_number_pool", "bill_of_lading_pool",
                          "plt_qty_pool", "ship_date_legacy", "bill_of_lading_legacy",
-                         "ship_location_legacy", "plt_qty_legacy", "order_number_legacy",
-                         "qty_difference", "match"]
+                         "ship_location_legacy", "plt_qty_legacy", "order_number_legacy"]
 
 
 def _pool_side(feed: DataFrame | WidePool) -> DataFrame:
@@ -48,6 +47,12 @@ def _pool_columns(feed: DataFrame | WidePool) -> list[str]:
     return [f"{c}_pool" for c in feed.columns]
 
 
+def _result_columns(feed: DataFrame | WidePool) -> list[str]:
+    """What every comparison adds; over a counted feed also the rows that each row stands for."""
+    counted = isinstance(feed, WidePool) and feed.merged
+    return ["qty_difference", "match", *(["repeats"] if counted else [])]
+
+
 def _reconcile(base: DataFrame, other: DataFrame, feed: DataFrame | WidePool, base_key: str,
                other_key: str, other_qty: str, null_safe: bool, order: Iterable[str]) -> DataFrame:
     joined = left_join_split_hot_keys(base, other, base_key, other_key, null_safe)
@@ -74,7 +79,8 @@ def pool_vs_legacy_by_pool(wide: DataFrame | WidePool, legacy: DataFrame,
     l_ = suffixed(legacy.select(*legacy_cols), "_legacy")
     out = _reconcile(_pool_side(wide), l_, wide, "bill_of_lading_pool", "bill_of_lading_legacy",
                      "plt_qty_legacy", null_safe=False, order=order)
-    return out.where(F.col("ship_location_legacy").isNotNull()).select(*LEGACY_REPORT_BY_POOL)
+    return out.where(F.col("ship_location_legacy").isNotNull()).select(
+        *LEGACY_REPORT_BY_POOL, *_result_columns(wide))
 
 
 def complete_key(location: str, bill: str) -> F.Column:
@@ -103,7 +109,7 @@ def pool_vs_legacy_by_legacy(legacy: DataFrame, pool: DataFrame | WidePool,
         other = other.where(F.col("_key_pool").isNotNull())
         keys = ["_key_legacy", "_key_pool"]
     out = _reconcile(base, other, pool, *keys, "plt_qty_legacy", null_safe=False, order=order)
-    return out.select(*l_.columns, *_pool_columns(pool), "qty_difference", "match")
+    return out.select(*l_.columns, *_pool_columns(pool), *_result_columns(pool))
 
 
 def pool_vs_erp_by_pool(by_po: DataFrame | WidePool, erp: DataFrame,
@@ -113,7 +119,7 @@ def pool_vs_erp_by_pool(by_po: DataFrame | WidePool, erp: DataFrame,
     out = _reconcile(_pool_side(by_po), e, by_po, "customer_po_number_pool",
                      "customer_po_number_erp", "plt_qty_erp", null_safe=True, order=order)
     out = out.where(F.col("ship_or_receipt_erp") != "Receipt")
-    return out.select(*_pool_columns(by_po), *e.columns, "qty_difference", "match")
+    return out.select(*_pool_columns(by_po), *e.columns, *_result_columns(by_po))
 
 
 def pool_vs_erp_by_erp(erp: DataFrame, by_po: DataFrame | WidePool,
@@ -124,4 +130,4 @@ def pool_vs_erp_by_erp(erp: DataFrame, by_po: DataFrame | WidePool,
     out = _reconcile(e, _pool_side(by_po), by_po, "customer_po_number_erp",
                      "customer_po_number_pool", "plt_qty_erp", null_safe=True, order=order)
     front = [c for c in e.columns + _pool_columns(by_po) if c not in ("plt_qty_erp", "plt_qty_pool")]
-    return out.select(*front, "plt_qty_erp", "plt_qty_pool", "qty_difference", "match")
+    return out.select(*front, "plt_qty_erp", "plt_qty_pool", *_result_columns(by_po))

@@ -17,6 +17,8 @@ a spoiled group stays spoiled.  Parties gain receiving locations as lines
 arrive, so the wide table grows faster than the lines.  ``WidePool`` therefore
 keeps its two parts apart: joins, groupings and sorts work on the totals, and
 the receiving locations are attached last, to rows that only stream by.
+Summaries need no receiving location at all: they read ``counted`` rows, of
+which there are about as many as totals.
 """
 
 from __future__ import annotations
@@ -145,6 +147,13 @@ class WidePool:
     #: The map was measured and fits in every task's memory.
     small: bool = False
     columns: tuple[str, ...] = tuple(WIDE_COLUMNS)
+    #: Rows that differ only by receiving location are one row, with their number.
+    merged: bool = False
+
+    def counted(self) -> WidePool:
+        """The feed for summaries: rows that differ only by their receiving location are
+        one, which has the lowest of these locations and their number in ``repeats``."""
+        return replace(self, merged=True)
 
     def places(self) -> DataFrame:
         """Per party its receiving locations in ascending order, each with the
@@ -154,8 +163,13 @@ class WidePool:
         if "bill_of_lading" in self.columns:
             keys.append(F.col("receipt_location").isNull().alias("_missing"))
         counted = self.rmap.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+        place = ["_at", "_copies"]
+        if self.merged:
+            counted = counted.groupBy("_name", "_copies").agg(
+                F.min("_at").alias("_at"), F.count(F.lit(1)).alias("_repeats"))
+            place.append("_repeats")
         places = counted.groupBy("_name").agg(
-            F.sort_array(F.collect_list(F.struct("_at", "_copies"))).alias("_places"))
+            F.sort_array(F.collect_list(F.struct(*place))).alias("_places"))
         return F.broadcast(places) if self.small else places
 
     def unattached(self, suffix: str = "") -> DataFrame:
@@ -179,6 +193,8 @@ class WidePool:
         fanned = fanned.withColumns({
             f"receipt_location{suffix}": location, f"plt_qty{suffix}": pallets,
         }).drop("_party", "_at", "_copies")
+        if self.merged:
+            fanned = fanned.withColumn("repeats", F.coalesce("_repeats", F.lit(1))).drop("_repeats")
         if order and not self.small:
             return sorted_by(fanned, [*order, f"receipt_location{suffix}"])
         return fanned

@@ -70,3 +70,29 @@ def test_late_lines_are_counted_once_per_legacy_row(spark, movements):
     rows = audits.differences_from_late_notifications(legacy, parts, late).collect()
     found = sorted((r["bill_of_lading_legacy"], r["late_lines"], r["late_pallets"]) for r in rows)
     assert found == [("00900009", 0, 0.0)] + 5 * [("20800001", 2, 6.0)]
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_summaries_need_no_row_per_receiving_location(spark, movements, small):
+    """Depot B has four receiving locations, three of them read off one reference each."""
+    parts = pool.wide_pool(movements, pool.receipt_map(movements), small)
+    legacy = spark.createDataFrame(
+        [("208", "1", "20800001", None, 16.0), ("9", "2", "00900009", None, 1.0)],
+        "ship_location string, order_number string, bill_of_lading string, ship_date date, "
+        "plt_qty double")
+    erp = spark.createDataFrame(
+        [("PO2", "Ship", 9.0, 4.0), (None, "Ship", 9.0, 1.0), ("PO9", "Ship", 9.0, 2.0)],
+        "customer_po_number string, ship_or_receipt string, ship_location double, plt_qty double")
+    whole = compare.pool_vs_legacy_by_legacy(legacy, parts)
+    counted = compare.pool_vs_legacy_by_legacy(legacy, parts.counted())
+    by_erp = [compare.pool_vs_erp_by_erp(erp, feed)
+              for feed in (parts.by_po(), parts.by_po().counted())]
+    assert whole.count() == 6 and counted.count() == 3
+    for summary in (audits.match_rate_by_location, audits.largest_differences,
+                    lambda r: audits.largest_differences(r, 2)):
+        assert as_set(summary(counted)) == as_set(summary(whole))
+    assert as_set(audits.erp_match_rate_by_location(by_erp[1])) == as_set(
+        audits.erp_match_rate_by_location(by_erp[0]))
+    sums = [audits.reconciliation_summary({"legacy": a, "erp": b})
+            for a, b in ((whole, by_erp[0]), (counted, by_erp[1]))]
+    assert as_set(sums[1]) == as_set(sums[0])
