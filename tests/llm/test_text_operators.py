@@ -161,6 +161,16 @@ def test_near_copies_by_brute_force(spark, monkeypatch, small):
     assert {tuple(r) for r in got.collect()} == {(i, len(sets[i]), root[i]) for i in texts}
 
 
+def test_rare_n_grams_are_told_from_frequent_ones(spark):
+    # made-up texts without a common word but for one passage
+    rows = [(i, "all of them say this " + " ".join(f"w{i}x{j}" for j in range(2000))) for i in range(300)]
+    counts = near_copies.document_counts(documents(spark, rows).repartition(3), 4)
+    passage = near_copies.n_gram_set("all of them say", 4) >> np.uint64(64 - near_copies.COUNTER_BITS)
+    assert counts.sum() == sum(len(near_copies.n_gram_set(text, 4)) for _, text in rows)
+    assert counts[int(passage[0])] >= 300
+    assert np.median(counts[counts > 0]) == 1
+
+
 def test_personal_data(spark):
     text = "mail a.b@example.com, ip 10.0.0.1, card 4111 1111 1111 1111, call +1 (212) 555-0188."
     docs = documents(spark, [(1, text), (2, None), (3, "300.1.1.1 and 4111 1111 1111 1112"), (3, "")])
