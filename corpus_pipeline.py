@@ -42,8 +42,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     copies = links.groupBy("doc_id").agg(F.min("component_id").alias("first"))
     copies = stored(copies.filter("first < doc_id").select("doc_id"), "copies")
     kept = packed(docs).join(broadcast_if_at_most(copies, BROADCAST_ROWS), "doc_id", "left_anti")
-    once = kept.withColumn("digest", F.sha2("text", 256)).dropDuplicates(["doc_id", "digest"])
-    return unpacked(once, docs)
+    # only texts whose doc_id repeats can be there twice; the others need no shuffle
+    repeated = docs.groupBy(F.col("doc_id").alias("repeated")).count().filter("count > 1")
+    repeated = broadcast_if_at_most(stored(repeated.select("repeated"), "repeated"), BROADCAST_ROWS)
+    same = F.col("doc_id").eqNullSafe(F.col("repeated"))
+    once = kept.join(repeated, same, "left_semi").withColumn("digest", F.sha2("text", 256))
+    once = once.dropDuplicates(["doc_id", "digest"]).drop("digest")
+    return unpacked(kept.join(repeated, same, "left_anti").union(once), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

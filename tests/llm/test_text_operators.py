@@ -139,6 +139,15 @@ def test_repeated_rows_stay_once(spark):
     assert sorted(map(tuple, got), key=repr) == sorted([r for r in rows if r[0] != 2], key=repr)
 
 
+def test_only_texts_with_a_repeated_id_are_compared(spark, monkeypatch):
+    frame, compared = type(spark.range(1)), []
+    whole = frame.dropDuplicates
+    monkeypatch.setattr(frame, "dropDuplicates", lambda df, keys: compared.append(df) or whole(df, keys))
+    rows = [(1, "one text"), (2, "another text"), (3, "a third"), (3, "a third")]
+    assert drop_near_copies(spark, documents(spark, rows), "").count() == 3
+    assert [df.count() for df in compared if "digest" in df.columns] == [2]
+
+
 @pytest.mark.parametrize("small", [False, True])
 def test_near_copies_by_brute_force(spark, monkeypatch, small):
     """With small limits, the groups here take the ways meant for very large ones."""
