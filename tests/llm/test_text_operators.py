@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies
-from palletrec.llm import catalog, near_copies, shared, toxicity
+from palletrec.llm import bpe_transducer, catalog, near_copies, shared, toxicity
 from palletrec.llm import components as components_module
 from palletrec.llm.binary_search import nearest_codes, nearest_vectors
 from palletrec.llm.bpe_transducer import encode_documents, sufficient_lookahead, transducer
@@ -254,3 +254,14 @@ def test_scoring_a_slice_of_text_takes_bounded_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 80 << 20
+
+
+def test_words_remembered_are_bounded(monkeypatch):
+    """Frequent words stay, rare ones are forgotten."""
+    monkeypatch.setattr(bpe_transducer, "MEMO_WORDS", 10)
+    asked = []
+    memo = bpe_transducer.Memo(lambda word: asked.append(word) or word.encode())
+    for i in range(100):
+        assert (memo["often"], memo[f"rare{i}"], memo["w" * 65]) == (b"often", f"rare{i}".encode(), b"w" * 65)
+        assert len(memo) + len(memo.older) <= 20
+    assert asked.count("often") == 1 and asked.count("w" * 65) == 100
