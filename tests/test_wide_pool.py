@@ -1,11 +1,13 @@
 """The wide pool feed in two parts gives the same rows as the feed itself."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from palletrec.operators import audits, compare, pool
+from palletrec.plans.store import Store
 from palletrec.sources import csv_export
 
 from tests.helpers import as_set, pool_table
@@ -96,3 +98,21 @@ def test_summaries_need_no_row_per_receiving_location(spark, movements, small):
     sums = [audits.reconciliation_summary({"legacy": a, "erp": b})
             for a, b in ((whole, by_erp[0]), (counted, by_erp[1]))]
     assert as_set(sums[1]) == as_set(sums[0])
+
+
+def test_stored_rows_that_repeat_take_few_bytes(spark, store_root):
+    """Made-up bills, each at 50 receiving locations; a session's own codec is kept."""
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("sha1(string(id)) AS bill", "id").selectExpr(
+        "bill", "explode(sequence(1, 50)) AS receipt_location")
+    store = Store(spark, store_root)
+
+    def size(name):
+        return sum(p.stat().st_size for p in Path(store.current_path(name)).glob("*.parquet"))
+
+    assert store.write(rows, "by default").count() == 1_000_000
+    spark.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    try:
+        store.write(rows, "as set")
+    finally:
+        spark.conf.unset("spark.sql.parquet.compression.codec")
+    assert size("by default") < 0.7 * size("as set")
